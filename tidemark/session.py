@@ -33,7 +33,7 @@ _UNITS_US = {
     "week": 604_800_000_000,
 }
 
-_DURATION = re.compile(r"\s*(\d+(?:\.\d+)?)\s*([a-z]+?)s?\s*$", re.IGNORECASE)
+_DURATION = re.compile(r"\s*(\d+(?:\.\d+)?)\s*([a-z]+)\s*$", re.IGNORECASE)
 
 
 def duration_us(value: str | int | float | timedelta) -> int:
@@ -53,8 +53,8 @@ def duration_us(value: str | int | float | timedelta) -> int:
     for part in parts:
         m = _DURATION.match(part)
         unit = m.group(2).lower() if m else ""
-        if unit not in _UNITS_US:
-            unit = unit.rstrip("s")
+        if unit not in _UNITS_US and unit.endswith("s"):
+            unit = unit[:-1]
         if not m or unit not in _UNITS_US:
             raise ValueError(f"not a duration: {value!r}")
         total += int(round(float(m.group(1)) * _UNITS_US[unit]))
