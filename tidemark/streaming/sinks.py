@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
-from pyspark.sql.window import Window
 
 _VERSION = "snapshot_version"
 _BATCH = "change_batch"
@@ -117,14 +116,15 @@ def to_changes(
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Latest value per group of the changes written by ``to_changes``."""
+    """Latest value per group of the changes written by ``to_changes``.
+
+    One aggregation keyed by the group: each partition keeps only its newest
+    change per group before the shuffle.
+    """
     changes = spark.read.parquet(path)
-    newest = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col(_BATCH).desc())
-    return (
-        changes.withColumn("__rank", F.row_number().over(newest))
-        .where(F.col("__rank") == 1)
-        .drop("__rank", _BATCH)
-    )
+    values = [c for c in changes.columns if c not in keys and c != _BATCH]
+    newest = F.max_by(F.struct(*values), F.col(_BATCH)).alias("__latest")
+    return changes.groupBy(*keys).agg(newest).select(*keys, "__latest.*")
 
 
 def to_table(
