@@ -87,3 +87,14 @@ def test_estimated_clicks_are_scaled_keyed_sample(spark, tables_dir):
     ]
     assert sum(got.values()) == 10 * len(kept)
     assert all(v % 10 == 0 and v > 0 for v in got.values())
+
+
+def test_attribution_lag_stats_bounds_and_quantiles(spark, tables_dir):
+    got = {(r.day, r.impressionAdId): r for r in attribution.attribution_lag_stats(spark, tables_dir).collect()}
+    exact = duck(tables_dir, attribution.ATTRIBUTION_LAG_BOUNDS_SQL)
+    assert len(got) == len(exact)
+    for day, ad, pairs, lo, hi in exact:
+        r = got[(day, ad)]
+        assert (r.pairs, r.minLagMs, r.maxLagMs) == (pairs, lo, hi)
+        assert lo <= r.medianLagMs <= r.p95LagMs <= hi
+        assert 0 <= lo and hi <= 10_000

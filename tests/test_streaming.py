@@ -129,3 +129,19 @@ def test_landing_read_of_one_partition_prunes_folders(spark, tables_dir, scratch
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(zip" in plan
     assert all(r.zip == "04410" and r.day == "2024-04-03" for r in one.collect())
+
+
+def test_complete_mode_keeps_latest_versions_only(spark, scratch):
+    from tidemark.streaming import read_snapshot, to_snapshots
+
+    folder = f"{scratch}/feed"
+    for part in range(4):
+        _feed(spark, folder, [(part, part % 2, at(part), at(part))], CLICKS)
+    stream = read_events(spark, folder, CLICKS, 1)
+    counts = windowed_count(stream, "clickTime", ["clickAdId"], "10 seconds")
+    drain(to_snapshots(counts, f"{scratch}/snap", f"{scratch}/ckpt"))
+    local = scratch[len("file:"):] if scratch.startswith("file:") else scratch
+    versions = sorted(n for n in os.listdir(f"{local}/snap") if n.startswith("snapshot_version="))
+    assert len(versions) == 2
+    got = sorted((r.clickAdId, r["count"]) for r in read_snapshot(spark, f"{scratch}/snap").collect())
+    assert got == [(0, 2), (1, 2)]

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.sampling import keyed_sample, random_sample
+from tidemark.functions.times import utc_day
 from tidemark.operators.joins import interval_join
 from tidemark.schemas import ATTRIBUTION, CLICKS, IMPRESSIONS
 from tidemark.session import duration_text, run_folder
@@ -376,3 +377,48 @@ def click_attribution_to_jdbc(
     )
     drain(query)
     return target.read(spark)
+
+
+def attribution_lag_stats(
+    spark: SparkSession, tables_dir: str, within: Duration = "10 seconds"
+) -> DataFrame:
+    """Distribution of click lag after the attributed impression, per ad and
+    UTC day of impression: pairs, and min, median, 95th percentile and max lag
+    in milliseconds. Watches clock skew and whether the attribution bound
+    fits the traffic.
+
+    Quantiles come from a fixed-size sketch (``percentile_approx``), merged
+    partially before the shuffle, so a hot ad's day is never collected into
+    one list.
+    """
+    pairs = click_attribution_batch(spark, tables_dir, within)
+    lag_ms = (F.unix_micros("clickTime") - F.unix_micros("impressionTime")) / F.lit(1000.0)
+    return (
+        pairs.select(utc_day("impressionTime").alias("day"), "impressionAdId", lag_ms.alias("lagMs"))
+        .groupBy("day", "impressionAdId")
+        .agg(
+            F.count(F.lit(1)).alias("pairs"),
+            F.min("lagMs").alias("minLagMs"),
+            F.percentile_approx("lagMs", [0.5, 0.95], 10_000).alias("q"),
+            F.max("lagMs").alias("maxLagMs"),
+        )
+        .select(
+            "day",
+            "impressionAdId",
+            "pairs",
+            "minLagMs",
+            F.col("q")[0].alias("medianLagMs"),
+            F.col("q")[1].alias("p95LagMs"),
+            "maxLagMs",
+        )
+    )
+
+
+# Exact parts of the lag distribution (the quantiles are sketched).
+ATTRIBUTION_LAG_BOUNDS_SQL = f"""
+SELECT strftime(timezone('UTC', impressionTime), '%Y-%m-%d') AS day, impressionAdId,
+       count(*) AS pairs,
+       min((epoch_us(clickTime) - epoch_us(impressionTime)) / 1000.0) AS minLagMs,
+       max((epoch_us(clickTime) - epoch_us(impressionTime)) / 1000.0) AS maxLagMs
+FROM ({CLICK_ATTRIBUTION_PAIRS_SQL}) GROUP BY ALL
+"""

@@ -26,6 +26,25 @@ _VERSION = "snapshot_version"
 _BATCH = "change_batch"
 
 
+class _OwnVersions:
+    """Versions a sink wrote during this run. Once a newer version is
+    published, versions older than the one before it are deleted; versions
+    left by earlier runs are never touched."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._written: list[str] = []
+
+    def published(self, version: str) -> None:
+        self._written.append(version)
+        while len(self._written) > 2:
+            old = self._written.pop(0)
+            jvm = self._spark.sparkContext._jvm
+            hadoop_path = jvm.org.apache.hadoop.fs.Path(old)
+            fs = hadoop_path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration())
+            fs.delete(hadoop_path, True)
+
+
 def _writer(df: DataFrame, checkpoint: str, mode: str, trigger: dict | None, name: str | None):
     if not df.isStreaming:
         raise ValueError("a streaming DataFrame is required")
@@ -79,11 +98,16 @@ def to_snapshots(
 
     Version ``n`` lands in ``<path>/snapshot_version=n``; rewriting a version
     on replay overwrites only that folder, so a retried batch is harmless.
-    ``read_snapshot`` returns the newest version.
+    ``read_snapshot`` returns the newest version. Versions this run wrote
+    are deleted once two newer ones exist, so readers still scanning the
+    previous version are not disturbed.
     """
+    versions = _OwnVersions(df.sparkSession)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{_VERSION}={batch_id}")
+        version = f"{path}/{_VERSION}={batch_id}"
+        batch.write.mode("overwrite").parquet(version)
+        versions.published(version)
 
     return _writer(df, checkpoint, "complete", trigger, name).foreachBatch(write).start()
 
@@ -157,6 +181,7 @@ def to_live_table(
     either the previous complete version or the new one, never a mix.
     """
     spark = df.sparkSession
+    versions = _OwnVersions(spark)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         version = f"{path}/{_VERSION}={batch_id}"
@@ -168,5 +193,6 @@ def to_live_table(
         else:
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
             spark.sql(f"REFRESH TABLE {table}")
+        versions.published(version)
 
     return _writer(df, checkpoint, "complete", trigger, name).foreachBatch(publish).start()
