@@ -98,3 +98,11 @@ def test_attribution_lag_stats_bounds_and_quantiles(spark, tables_dir):
         assert (r.pairs, r.minLagMs, r.maxLagMs) == (pairs, lo, hi)
         assert lo <= r.medianLagMs <= r.p95LagMs <= hi
         assert 0 <= lo and hi <= 10_000
+
+
+@pytest.mark.parametrize("job", [j for j, _ in BATCH_CASES] + [attribution.attribution_lag_stats],
+                         ids=[j.__name__ for j, _ in BATCH_CASES] + ["attribution_lag_stats"])
+def test_batch_plans_stay_in_the_jvm(spark, tables_dir, job):
+    plan = job(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+    for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert node not in plan

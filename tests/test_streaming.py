@@ -145,3 +145,18 @@ def test_complete_mode_keeps_latest_versions_only(spark, scratch):
     assert len(versions) == 2
     got = sorted((r.clickAdId, r["count"]) for r in read_snapshot(spark, f"{scratch}/snap").collect())
     assert got == [(0, 2), (1, 2)]
+
+
+def test_text_line_feed_takes_file_time_as_arrival(spark, scratch):
+    from tidemark.sources import read_lines
+
+    local = scratch[len("file:"):] if scratch.startswith("file:") else scratch
+    os.makedirs(f"{local}/lines", exist_ok=True)
+    with open(f"{local}/lines/part-0.txt", "w", encoding="utf-8") as f:
+        f.write("a  b\nété x\n   \n")
+    stamp = 1_711_929_600
+    os.utime(f"{local}/lines/part-0.txt", (stamp, stamp))
+    lines = read_lines(spark, f"{scratch}/lines", stamped=False)
+    drain(to_parquet(lines, f"{scratch}/out", f"{scratch}/ckpt"))
+    got = sorted((r.value, us(r.timestamp)) for r in read_output(spark, f"{scratch}/out").collect())
+    assert got == sorted([("a  b", stamp * 1_000_000), ("été x", stamp * 1_000_000), ("   ", stamp * 1_000_000)])
