@@ -160,3 +160,21 @@ def test_text_line_feed_takes_file_time_as_arrival(spark, scratch):
     drain(to_parquet(lines, f"{scratch}/out", f"{scratch}/ckpt"))
     got = sorted((r.value, us(r.timestamp)) for r in read_output(spark, f"{scratch}/out").collect())
     assert got == sorted([("a  b", stamp * 1_000_000), ("été x", stamp * 1_000_000), ("   ", stamp * 1_000_000)])
+
+
+def test_landing_and_quarantine_run_side_by_side(spark, scratch):
+    # Made-up records: one good hit, one truncated payload, one without zip.
+    good = b'{"zip":"04410","hittime":"2024-04-03 10:00:00"}'
+    rows = [
+        (None, good, "web_hits", 0, 1, at(0), 0),
+        (None, b'{"zip":"1","hit', "web_hits", 0, 2, at(1), 0),
+        (None, b'{"hittime":"2024-04-03 10:00:00"}', "web_hits", 0, 3, at(2), 0),
+    ]
+    _feed(spark, f"{scratch}/records", rows, KAFKA_RECORDS)
+    feed = hits.topic_records(read_events(spark, f"{scratch}/records", KAFKA_RECORDS))
+    for query in hits.start_landing_with_quarantine(feed, f"{scratch}/hits", f"{scratch}/bad", f"{scratch}/ckpt"):
+        drain(query)
+    landed = sorted(((r.zip, r.day) for r in hits.read_landing(spark, f"{scratch}/hits").collect()), key=repr)
+    assert landed == sorted([("04410", "2024-04-03"), (None, None), (None, "2024-04-03")], key=repr)
+    bad = sorted((r.offset, r.reason) for r in read_output(spark, f"{scratch}/bad").collect())
+    assert bad == [(2, "bad_json"), (3, "no_zip")]

@@ -133,6 +133,24 @@ def start_landing(
     )
 
 
+def start_landing_with_quarantine(
+    records: DataFrame,
+    landing_path: str,
+    quarantine_path: str,
+    checkpoint_root: str,
+    trigger: dict | None = None,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the landing job and, next to it, the quarantine listing of
+    records that cannot give a zip or a day. Each has its own checkpoint and
+    lands exactly once; the landing keeps every record flowing, whatever the
+    quarantine finds. Returns both running queries."""
+    landing = start_landing(records, landing_path, f"{checkpoint_root}/landing", trigger)
+    listing = to_parquet(
+        quarantine_rows(records), quarantine_path, f"{checkpoint_root}/quarantine", trigger=trigger
+    )
+    return landing, listing
+
+
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """The landed hits, with zip and day read as text (leading zeros kept)."""
     return read_output(spark, path, LANDED_HITS)
