@@ -37,7 +37,9 @@ def is_json_object(text: Column | str) -> Column:
     )
 
 
-def json_fields(text: Column | str, names: Sequence[str]) -> Column:
+def json_fields(
+    text: Column | str, names: Sequence[str], validity: str | None = None
+) -> Column:
     """Struct of the named top-level fields of a JSON object, each as text.
 
     Field names match case-sensitively. A JSON string gives its unescaped text
@@ -45,7 +47,9 @@ def json_fields(text: Column | str, names: Sequence[str]) -> Column:
     compact JSON text, and JSON null or a missing field NULL. When the text is
     not one complete JSON object every field is NULL, even one that appears
     before the point where the text breaks. The payload is parsed once for all
-    fields, and malformed input never fails the query.
+    fields, and malformed input never fails the query. With ``validity`` the
+    struct also holds a boolean field of that name, true when the text is one
+    complete JSON object (see ``is_json_object``), from the same parse.
     """
     text = F.col(text) if isinstance(text, str) else text
     schema = ", ".join(f"`{n}` string" for n in names) + f", `{_CORRUPT}` string"
@@ -58,4 +62,7 @@ def json_fields(text: Column | str, names: Sequence[str]) -> Column:
         & F.ltrim(text).startswith("{")
         & F.rtrim(text).endswith("}")
     )
-    return F.struct(*[F.when(whole, parsed[n]).alias(n) for n in names])
+    fields = [F.when(whole, parsed[n]).alias(n) for n in names]
+    if validity:
+        fields.append(F.coalesce(whole, F.lit(False)).alias(validity))
+    return F.struct(*fields)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.payload import decode_payload, is_json_object, json_fields
+from tidemark.functions.payload import decode_payload, json_fields
 from tidemark.functions.times import parse_event_time, utc_day
 from tidemark.operators.windows import windowed_count
 from tidemark.schemas import KAFKA_RECORDS, LANDED_HITS
@@ -54,12 +54,15 @@ def topic_records(records: DataFrame, topic: str = TOPIC) -> DataFrame:
     return records.where(F.col("topic") == F.lit(topic))
 
 
-def with_hit_fields(records: DataFrame, day: bool = False) -> DataFrame:
-    """Records plus ``zip`` and ``hittime`` (and ``day``) from their payload."""
-    fields = json_fields(decode_payload("value"), HIT_FIELDS)
-    out = records.withColumn("__hit", fields).withColumns(
-        {"zip": F.col("__hit.zip"), "hittime": F.col("__hit.hittime")}
-    ).drop("__hit")
+def with_hit_fields(records: DataFrame, day: bool = False, validity: str | None = None) -> DataFrame:
+    """Records plus ``zip`` and ``hittime`` (and ``day``) from their payload;
+    with ``validity``, also a column of that name telling whether the payload
+    is one complete JSON object."""
+    fields = json_fields(decode_payload("value"), HIT_FIELDS, validity)
+    extracted = {"zip": F.col("__hit.zip"), "hittime": F.col("__hit.hittime")}
+    if validity:
+        extracted[validity] = F.col(f"__hit.{validity}")
+    out = records.withColumn("__hit", fields).withColumns(extracted).drop("__hit")
     if day:
         out = out.withColumn("day", utc_day(parse_event_time("hittime")))
     return out
@@ -83,10 +86,10 @@ def quarantine_rows(records: DataFrame) -> DataFrame:
     left out.
     """
     payload = decode_payload("value")
-    hit = with_hit_fields(records.withColumn("payload", payload), day=True)
+    hit = with_hit_fields(records.withColumn("payload", payload), day=True, validity="__whole")
     reason = (
         F.when(F.col("payload").isNull() | (F.col("payload") == F.lit("")), F.lit("null_payload"))
-        .when(~is_json_object("payload"), F.lit("bad_json"))
+        .when(~F.col("__whole"), F.lit("bad_json"))
         .when(F.col("zip").isNull(), F.lit("no_zip"))
         .when(F.col("day").isNull(), F.lit("no_day"))
     )
