@@ -12,6 +12,7 @@ BATCH_CASES = [
     (attribution.click_attribution_batch, attribution.CLICK_ATTRIBUTION_PAIRS_SQL),
     (attribution.click_attribution_outer_batch, attribution.CLICK_ATTRIBUTION_OUTER_PAIRS_SQL),
     (attribution.attributed_clicks_per_ad_hour, attribution.ATTRIBUTED_CLICKS_PER_AD_HOUR_SQL),
+    (attribution.late_rows_per_feed, attribution.LATE_ROWS_PER_FEED_SQL),
     (hits.decode_payloads, hits.DECODE_PAYLOAD_SQL),
     (hits.json_extract, hits.JSON_EXTRACT_SQL),
     (hits.day_bucket, hits.DAY_BUCKET_SQL),

@@ -23,12 +23,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.window import Window
 
 from tidemark.functions.sampling import keyed_sample, random_sample
 from tidemark.functions.times import utc_day
 from tidemark.operators.joins import interval_join
 from tidemark.schemas import ATTRIBUTION, CLICKS, IMPRESSIONS
-from tidemark.session import duration_text, run_folder
+from tidemark.session import duration_text, duration_us, run_folder
 from tidemark.sources.files import read_output, stored_stream, stored_table
 from tidemark.streaming.jdbc import JdbcTarget, to_jdbc
 from tidemark.streaming.runner import drain
@@ -422,3 +423,94 @@ SELECT strftime(timezone('UTC', impressionTime), '%Y-%m-%d') AS day, impressionA
        max((epoch_us(clickTime) - epoch_us(impressionTime)) / 1000.0) AS maxLagMs
 FROM ({CLICK_ATTRIBUTION_PAIRS_SQL}) GROUP BY ALL
 """
+
+
+def _arrival_lateness(
+    feeds: DataFrame,
+    names: list[str],
+    delay: Duration = "10 seconds",
+    step: Duration = "1 minute",
+) -> DataFrame:
+    """Mark each row of tagged feeds (``feed`` among ``names``, ``eventTime``,
+    ``receivedTime``) late when its event time is more than ``delay`` before the smallest, over
+    feeds, of the latest event time among rows received strictly earlier.
+
+    The latest earlier event time of each feed is found in two levels, so no
+    single task sees the whole arrival sequence: the maxima of whole earlier
+    arrival steps (one row per ``step`` of arrival time, a table bounded by the
+    time span, not the data), and a running maximum inside the row's own step
+    (a window partitioned by step).
+    """
+    step_us = duration_us(step)
+    rows = feeds.withColumns(
+        {
+            "__step": F.floor(F.unix_micros("receivedTime") / F.lit(step_us)).cast("bigint"),
+            "__r": F.unix_micros("receivedTime"),
+            "__t": F.unix_micros("eventTime"),
+        }
+    )
+    per_step = rows.groupBy("__step").agg(
+        *[F.max(F.when(F.col("feed") == f, F.col("__t"))).alias(f"__m_{i}") for i, f in enumerate(names)]
+    )
+    earlier_steps = Window.orderBy("__step").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_step.select(
+        "__step", *[F.max(f"__m_{i}").over(earlier_steps).alias(f"__p_{i}") for i in range(len(names))]
+    )
+    earlier_in_step = Window.partitionBy("__step").orderBy("__r").rangeBetween(Window.unboundedPreceding, -1)
+    marked = rows.select(
+        "*",
+        *[F.max(F.when(F.col("feed") == f, F.col("__t"))).over(earlier_in_step).alias(f"__w_{i}")
+          for i, f in enumerate(names)],
+    ).join(prefix, "__step", "left")
+    latest = [F.greatest(F.col(f"__p_{i}"), F.col(f"__w_{i}")) for i in range(len(names))]
+    watermark = F.least(*latest) - F.lit(duration_us(delay))
+    any_missing = F.lit(False)
+    for col in latest:
+        any_missing = any_missing | col.isNull()
+    late = F.when(any_missing, F.lit(False)).otherwise(F.col("__t") < watermark)
+    return marked.withColumn("late", late).drop(*[c for c in marked.columns if c.startswith("__")])
+
+
+def late_rows_per_feed(
+    spark: SparkSession, tables_dir: str, delay: Duration = "10 seconds"
+) -> DataFrame:
+    """Rows per feed and hour of arrival that came later than the lateness
+    allowance, judged in arrival order as the attribution stream judges them
+    (impressions, and clicks with a valid ad id). Used to tune the allowance:
+    ``lateRows`` rows would be dropped or left unmatched by the stream."""
+    imp = stored_table(spark, tables_dir, "ad_impressions").select(
+        F.lit("impressions").alias("feed"),
+        F.col("impressionTime").alias("eventTime"),
+        "receivedTime",
+    )
+    clk = valid_clicks(stored_table(spark, tables_dir, "ad_clicks")).select(
+        F.lit("clicks").alias("feed"), F.col("clickTime").alias("eventTime"), "receivedTime"
+    )
+    marked = _arrival_lateness(imp.unionByName(clk), ["impressions", "clicks"], delay)
+    hour = F.window("receivedTime", "1 hour")
+    return marked.groupBy("feed", hour.alias("w")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("late"), F.lit(1))).alias("lateRows"),
+    ).select("feed", F.col("w.start").alias("hourStart"), "rows", "lateRows")
+
+
+# Arrival-order lateness for DuckDB: the latest earlier event time per feed by
+# a running maximum over all rows ordered by arrival (strictly earlier).
+LATE_ROWS_PER_FEED_SQL = """
+WITH feeds AS (
+  SELECT 'impressions' AS feed, epoch_us(impressionTime) AS t, epoch_us(receivedTime) AS r
+  FROM ad_impressions
+  UNION ALL
+  SELECT 'clicks', epoch_us(clickTime), epoch_us(receivedTime) FROM ad_clicks WHERE clickAdId > 0
+), marked AS (
+  SELECT feed, t, r,
+    max(CASE WHEN feed = 'impressions' THEN t END) OVER w AS mi,
+    max(CASE WHEN feed = 'clicks' THEN t END) OVER w AS mc
+  FROM feeds
+  WINDOW w AS (ORDER BY r RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT feed, to_timestamp((r // 3600000000) * 3600) AS hourStart, count(*) AS rows,
+       count(*) FILTER (WHERE mi IS NOT NULL AND mc IS NOT NULL AND t < least(mi, mc) - 10000000)
+         AS lateRows
+FROM marked GROUP BY ALL
+"""
