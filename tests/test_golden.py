@@ -1,10 +1,10 @@
-"""Replays of two logged attribution runs (one inner, one left outer).
+"""Replays of two recorded attribution runs (one inner, one left outer).
 
-The inputs are rebuilt from the logs: impression n at t0 + 200 n ms, and the
-click on ad n at t1 + 200 (n + 40) ms, with only the clicked ads the logs list
-in each batch. One file per side per batch is streamed one file per trigger,
-with 10 s lateness allowances and a 10 s bound. Per batch, the rows emitted
-and the watermark must match the logged figures.
+The inputs are rebuilt from the recorded runs: impression n at t0 + 200 n ms,
+and the click on ad n at t1 + 200 (n + 40) ms, with only the clicked ads
+recorded in each batch. One file per side per batch is streamed one file per
+trigger, with 10 s lateness allowances and a 10 s bound. Per batch, the rows
+emitted and the watermark must match the recorded figures.
 """
 
 import json
@@ -28,7 +28,7 @@ RUNS = {
         "impressions": [(0, 79), (80, 204), (205, 329), (330, 454)],
         "clicked": [[13, 22], BATCH2["inner"], [n + 125 for n in BATCH2["inner"]],
                     [n + 250 for n in BATCH2["inner"]]],
-        # Rows emitted per logged batch, and the watermark each batch ran with.
+        # Rows emitted per recorded batch, and the watermark each batch ran with.
         "emitted": [2, 11, 11, 11],
         "watermarks": [None, "01:11:01.399", "01:11:27.599", "01:11:52.599"],
     },
@@ -58,7 +58,7 @@ def _ms(ms):
 
 
 @pytest.mark.parametrize("run", ["inner", "outer"])
-def test_replay_matches_logged_batches(spark, scratch, run):
+def test_replay_matches_recorded_batches(spark, scratch, run):
     spec = RUNS[run]
     for batch, ((lo, hi), clicked) in enumerate(zip(spec["impressions"], spec["clicked"])):
         imps = [(n, n, _ms(spec["t0"] + 200 * n), _ms(spec["t0"])) for n in range(lo, hi + 1)]
