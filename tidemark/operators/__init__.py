@@ -2,7 +2,8 @@
 counts and tokenization. Each takes and returns DataFrames, batch or stream."""
 
 from tidemark.operators.joins import JOIN_TYPES, interval_join
+from tidemark.operators.sampling import sample
 from tidemark.operators.tokenize import tokenize
 from tidemark.operators.windows import windowed_count
 
-__all__ = ["JOIN_TYPES", "interval_join", "tokenize", "windowed_count"]
+__all__ = ["JOIN_TYPES", "interval_join", "sample", "tokenize", "windowed_count"]

@@ -10,7 +10,10 @@ also keyed by a time bucket: the left row by the bucket of its own time, the
 right row by every bucket that ``[right_time - within, right_time]`` touches
 (two at most when the bucket is at least ``within`` long). A pair meets in
 exactly one bucket, so no pair is produced twice and a left row never loses a
-partner, while a hot key is spread over as many tasks as it has buckets. The
+partner, while a hot key is spread over as many tasks as it has buckets.
+Buckets default to six times ``within`` (at least a minute), so only about
+one right row in six is copied into a second bucket, while a month of data
+still gives a hot key tens of thousands of buckets. The
 time range stays a plain comparison of the event-time columns, which is what a
 streaming join needs to bound and evict its state under watermarks.
 """
@@ -54,8 +57,8 @@ def interval_join(
 
     ``how`` is ``"inner"`` or ``"left_outer"``; the left outer form keeps each
     left row without a partner once, with NULL right columns. ``bucket`` is the
-    length of the time buckets used to spread hot keys (defaults to
-    ``within``, at least one second); ``bucket=0`` joins on the key alone.
+    length of the time buckets used to spread hot keys (defaults to six times
+    ``within``, at least one minute); ``bucket=0`` joins on the key alone.
     Output columns are the left columns followed by the right columns.
     """
     join_type = JOIN_TYPES.get(how.lower().replace(" ", "")) if isinstance(how, str) else None
@@ -64,7 +67,7 @@ def interval_join(
     within_us = duration_us(within)
     if within_us < 0:
         raise ValueError("within must not be negative")
-    bucket_us = max(within_us, 1_000_000) if bucket is None else duration_us(bucket)
+    bucket_us = max(6 * within_us, 60_000_000) if bucket is None else duration_us(bucket)
 
     lt, rt = F.col(left_time), F.col(right_time)
     out_cols = [left[c] for c in left.columns] + [right[c] for c in right.columns]

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tidemark.functions.sampling import keyed_sample, random_sample
 from tidemark.functions.times import time_offset, utc_day
+from tidemark.operators.sampling import sample
 from tidemark.operators.windows import windowed_count
 from tidemark.plans.attribution import click_stream, impression_stream, valid_clicks
 from tidemark.schemas import CLICKS, IMPRESSIONS
@@ -72,14 +72,14 @@ def sample_stream(spark: SparkSession, tables_dir: str, percent: float = 10) ->
     """A stream of clicks keeping each row independently with probability
     ``percent``/100; returns the landed sample."""
     run = run_folder(spark, "sample_stream")
-    sampled = click_stream(spark, tables_dir).where(random_sample(percent))
+    sampled = sample(click_stream(spark, tables_dir), percent)
     drain(to_parquet(sampled, f"{run}/sample", f"{run}/checkpoint"))
     return read_output(spark, f"{run}/sample", CLICKS)
 
 
 def sample_stream_keyed(spark: SparkSession, tables_dir: str, percent: int = 10) -> DataFrame:
     """Repeatable sample of clicks chosen by a hash of the click id."""
-    return clicks(spark, tables_dir).where(keyed_sample("clickId", percent))
+    return sample(clicks(spark, tables_dir), percent, key="clickId")
 
 
 def sliding_count(spark: SparkSession, tables_dir: str) -> DataFrame:
