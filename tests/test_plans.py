@@ -39,6 +39,21 @@ STREAM_CASES = [
     (hits.zip_hit_window_counts, hits.ZIP_HIT_WINDOW_COUNTS_SQL),
     (clicks.append_mode, clicks.APPEND_MODE_SQL),
     (words.windowed_word_count, words.WINDOWED_WORD_COUNT_SQL),
+    (words.word_count_append, words.WORD_COUNT_APPEND_SQL),
+    (words.line_stream, words.LINE_STREAM_SQL),
+    (hits.zip_hit_window_counts_append, hits.ZIP_HIT_WINDOW_COUNTS_APPEND_SQL),
+    (hits.zip_hit_counts_by_hittime, hits.ZIP_HIT_COUNTS_BY_HITTIME_SQL),
+    (hits.sorted_windows, hits.TUMBLING_ZIP_COUNTS_SQL),
+    (hits.kafka_records, hits.KAFKA_RECORDS_SQL),
+    (hits.derive_column, hits.DERIVE_COLUMN_SQL),
+    (clicks.event_stream, clicks.EVENT_STREAM_SQL),
+    (clicks.parquet_readback, clicks.CLICKS_SQL),
+    (clicks.partitioned_sink, clicks.PARTITIONED_SINK_SQL),
+    (clicks.update_mode, clicks.UPDATE_MODE_SQL),
+    (clicks.watermark_late_data, clicks.WATERMARK_LATE_DATA_SQL),
+    (clicks.complete_mode, clicks.TUMBLING_COUNT_SQL),
+    (attribution.interval_join_inner, attribution.INTERVAL_JOIN_INNER_SQL),
+    (attribution.interval_join_left_outer, attribution.INTERVAL_JOIN_LEFT_OUTER_SQL),
 ]
 
 

@@ -514,3 +514,31 @@ SELECT feed, to_timestamp((r // 3600000000) * 3600) AS hourStart, count(*) AS ro
          AS lateRows
 FROM marked GROUP BY ALL
 """
+
+# The one-minute stream-stream joins with no filter.
+INTERVAL_JOIN_INNER_SQL = """
+SELECT i.impressionId, i.impressionAdId, i.impressionTime,
+       c.clickId, c.clickAdId, c.clickTime
+FROM ad_impressions i
+JOIN ad_clicks c
+  ON c.clickAdId = i.impressionAdId
+ AND c.clickTime >= i.impressionTime
+ AND c.clickTime <= i.impressionTime + INTERVAL 1 MINUTE
+"""
+
+INTERVAL_JOIN_LEFT_OUTER_SQL = """
+WITH w AS (
+  SELECT least((SELECT epoch_ms(max(impressionTime)) FROM ad_impressions),
+               (SELECT epoch_ms(max(clickTime)) FROM ad_clicks)) - 10000 AS wm
+)
+SELECT i.impressionId, i.impressionAdId, i.impressionTime,
+       c.clickId, c.clickAdId, c.clickTime
+FROM ad_impressions i
+LEFT JOIN ad_clicks c
+  ON c.clickAdId = i.impressionAdId
+ AND c.clickTime >= i.impressionTime
+ AND c.clickTime <= i.impressionTime + INTERVAL 1 MINUTE
+CROSS JOIN w
+WHERE c.clickId IS NOT NULL
+   OR epoch_us(i.impressionTime) <= (w.wm - 60000 - 1) * 1000
+"""

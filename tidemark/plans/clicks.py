@@ -221,3 +221,27 @@ def clicks_to_jdbc(spark: SparkSession, tables_dir: str, target) -> DataFrame:
     run = run_folder(spark, "jdbc_sink")
     drain(to_jdbc(click_stream(spark, tables_dir), target, f"{run}/checkpoint"))
     return target.read(spark)
+
+EVENT_STREAM_SQL = "SELECT * FROM ad_impressions"
+
+CLICKS_SQL = "SELECT * FROM ad_clicks"
+
+PARTITIONED_SINK_SQL = """
+SELECT *, strftime(timezone('UTC', clickTime), '%Y-%m-%d') AS day FROM ad_clicks
+"""
+
+# Streams over the stored feeds run as one data batch, so no row is late and
+# every window is counted whole.
+UPDATE_MODE_SQL = """
+SELECT {'start': to_timestamp(epoch_us(clickTime) // 10000000 * 10),
+        'end': to_timestamp(epoch_us(clickTime) // 10000000 * 10 + 10)} AS window,
+       clickAdId, count(*) AS count
+FROM ad_clicks GROUP BY ALL
+"""
+
+WATERMARK_LATE_DATA_SQL = """
+SELECT {'start': to_timestamp(epoch_us(clickTime) // 10000000 * 10),
+        'end': to_timestamp(epoch_us(clickTime) // 10000000 * 10 + 10)} AS window,
+       count(*) AS count
+FROM ad_clicks WHERE clickAdId > 0 GROUP BY ALL
+"""

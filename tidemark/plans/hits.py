@@ -324,14 +324,17 @@ FROM hit_records
 """
 
 # The readable time forms, converted to UTC; the day is its calendar date.
-def _hit_day_sql(h: str) -> str:
-    ts = (
+def _hit_ts_sql(h: str) -> str:
+    return (
         rf"CASE WHEN regexp_full_match({h}, "
         r"'\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?') "
         rf"THEN try_cast(CASE WHEN regexp_matches({h}, '(Z|[+-]\d{{2}}:\d{{2}})$') "
         rf"THEN {h} ELSE {h} || 'Z' END AS TIMESTAMPTZ) END"
     )
-    return f"strftime(timezone('UTC', {ts}), '%Y-%m-%d')"
+
+
+def _hit_day_sql(h: str) -> str:
+    return f"strftime(timezone('UTC', {_hit_ts_sql(h)}), '%Y-%m-%d')"
 
 
 DAY_BUCKET_SQL = f"""
@@ -354,3 +357,46 @@ FROM hit_records, range(2) r(k)
 WHERE topic = 'web_hits'
 GROUP BY ALL
 """
+
+_SLIDING = """{{'start': to_timestamp(s), 'end': to_timestamp(s + 10)}} AS window"""
+
+ZIP_HIT_WINDOW_COUNTS_APPEND_SQL = f"""
+SELECT {_SLIDING.format()} , zip, count(*) AS count
+FROM (SELECT (epoch_us("timestamp") // 5000000 - k) * 5 AS s, {_ZIP_SQL} AS zip
+      FROM hit_records, range(2) r(k) WHERE topic = 'web_hits')
+WHERE (s + 10) * 1000 <= (SELECT epoch_ms(max("timestamp")) - 10000 FROM hit_records
+                          WHERE topic = 'web_hits')
+GROUP BY ALL
+"""
+
+ZIP_HIT_COUNTS_BY_HITTIME_SQL = f"""
+WITH hits AS (
+  SELECT {_ZIP_SQL} AS zip, {_hit_ts_sql(_HITTIME_SQL)} AS t
+  FROM hit_records WHERE topic = 'web_hits'
+)
+SELECT {_SLIDING.format()}, zip, count(*) AS count
+FROM (SELECT (epoch_us(t) // 5000000 - k) * 5 AS s, zip FROM hits, range(2) r(k)
+      WHERE t IS NOT NULL)
+WHERE (s + 10) * 1000 <= (SELECT epoch_ms(max(t)) - 10000 FROM hits)
+GROUP BY ALL
+"""
+
+TUMBLING_ZIP_COUNTS_SQL = f"""
+SELECT {{'start': to_timestamp(epoch_us("timestamp") // 10000000 * 10),
+         'end': to_timestamp(epoch_us("timestamp") // 10000000 * 10 + 10)}} AS window,
+       {_ZIP_SQL} AS zip, count(*) AS count
+FROM hit_records WHERE topic = 'web_hits' GROUP BY ALL
+"""
+
+KAFKA_RECORDS_SQL = "SELECT * FROM hit_records WHERE topic = 'web_hits'"
+
+DERIVE_COLUMN_SQL = f"SELECT *, {_ZIP_SQL} AS zip FROM hit_records"
+
+LANDED_HITS_SQL = f"""
+SELECT h AS hittime, {_ZIP_SQL} AS zip, {_hit_day_sql('h')} AS day
+FROM (SELECT *, {_HITTIME_SQL} AS h FROM hit_records WHERE topic = 'web_hits')
+"""
+
+LANDED_HITS_ONE_PARTITION_SQL = f"""
+SELECT * FROM ({LANDED_HITS_SQL}) WHERE zip = '04410' AND day = '2024-04-03'
+"""
