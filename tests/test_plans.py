@@ -25,6 +25,8 @@ BATCH_CASES = [
     (clicks.tumbling_count, clicks.TUMBLING_COUNT_SQL),
     (words.word_totals, words.WORD_TOTALS_SQL),
     (words.tokenize_lines, words.TOKENIZE_SQL),
+    (words.split_lines, words.SPLIT_WORDS_SQL),
+    (attribution.estimated_clicks_per_ad_hour, attribution.ESTIMATED_CLICKS_PER_AD_HOUR_SQL),
 ]
 
 
@@ -48,6 +50,7 @@ STREAM_CASES = [
     (hits.derive_column, hits.DERIVE_COLUMN_SQL),
     (clicks.event_stream, clicks.EVENT_STREAM_SQL),
     (clicks.parquet_readback, clicks.CLICKS_SQL),
+    (hits.hit_quarantine, hits.HIT_QUARANTINE_SQL),
     (clicks.partitioned_sink, clicks.PARTITIONED_SINK_SQL),
     (clicks.update_mode, clicks.UPDATE_MODE_SQL),
     (clicks.watermark_late_data, clicks.WATERMARK_LATE_DATA_SQL),

@@ -542,3 +542,13 @@ CROSS JOIN w
 WHERE c.clickId IS NOT NULL
    OR epoch_us(i.impressionTime) <= (w.wm - 60000 - 1) * 1000
 """
+
+# Ten times the clicks of the repeatable 10 percent sample, per ad and hour.
+ESTIMATED_CLICKS_PER_AD_HOUR_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, clickTime::TIMESTAMP) AS windowStart, clickAdId,
+       10 * count(*) AS estimatedClicks
+FROM ad_clicks
+WHERE clickAdId > 0
+  AND ('0x' || substr(md5(clickId::VARCHAR), 1, 8))::BIGINT % 100 < 10
+GROUP BY ALL
+"""

@@ -400,3 +400,18 @@ FROM (SELECT *, {_HITTIME_SQL} AS h FROM hit_records WHERE topic = 'web_hits')
 LANDED_HITS_ONE_PARTITION_SQL = f"""
 SELECT * FROM ({LANDED_HITS_SQL}) WHERE zip = '04410' AND day = '2024-04-03'
 """
+
+# First failing check per record: empty payload, not one complete JSON object,
+# no zip, no readable day.
+HIT_QUARANTINE_SQL = f"""
+SELECT "partition", "offset", payload, reason FROM (
+  SELECT "partition", "offset", decode(value) AS payload,
+    CASE WHEN value IS NULL OR octet_length(value) = 0 THEN 'null_payload'
+         WHEN NOT (json_valid(decode(value)) AND ltrim(decode(value), ' ') LIKE '{{%'
+                   AND rtrim(decode(value), ' ') LIKE '%}}') THEN 'bad_json'
+         WHEN {_ZIP_SQL} IS NULL THEN 'no_zip'
+         WHEN {_hit_day_sql(_HITTIME_SQL)} IS NULL THEN 'no_day'
+    END AS reason
+  FROM hit_records WHERE topic = 'web_hits'
+) WHERE reason IS NOT NULL
+"""
