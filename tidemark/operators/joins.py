@@ -69,14 +69,15 @@ def interval_join(
         raise ValueError("within must not be negative")
     bucket_us = max(6 * within_us, 60_000_000) if bucket is None else duration_us(bucket)
 
+    span = interval(timedelta(microseconds=within_us))
     lt, rt = F.col(left_time), F.col(right_time)
-    out_cols = [left[c] for c in left.columns] + [right[c] for c in right.columns]
     if bucket_us <= 0:
         cond = (
             (left[left_key] == right[right_key])
             & (right[right_time] >= left[left_time])
-            & (right[right_time] <= left[left_time] + interval(within_us / 1e6))
+            & (right[right_time] <= left[left_time] + span)
         )
+        out_cols = [left[c] for c in left.columns] + [right[c] for c in right.columns]
         return left.join(right, cond, join_type).select(*out_cols)
 
     lb = left.withColumn(_LB, _bucket(lt, bucket_us))
@@ -84,7 +85,7 @@ def interval_join(
         _RB,
         F.explode(
             F.sequence(
-                _bucket(rt - interval(within_us / 1e6), bucket_us),
+                _bucket(rt - span, bucket_us),
                 _bucket(rt, bucket_us),
             )
         ),
@@ -93,7 +94,7 @@ def interval_join(
         (lb[left_key] == rb[right_key])
         & (lb[_LB] == rb[_RB])
         & (rb[right_time] >= lb[left_time])
-        & (rb[right_time] <= lb[left_time] + interval(within_us / 1e6))
+        & (rb[right_time] <= lb[left_time] + span)
     )
     return lb.join(rb, cond, join_type).select(
         *[lb[c] for c in left.columns], *[rb[c] for c in right.columns]
