@@ -26,6 +26,7 @@ BATCH_CASES = [
     (words.word_totals, words.WORD_TOTALS_SQL),
     (words.tokenize_lines, words.TOKENIZE_SQL),
     (words.split_lines, words.SPLIT_WORDS_SQL),
+    (hits.hit_retry_duplicates, hits.HIT_RETRY_DUPLICATES_SQL),
     (attribution.estimated_clicks_per_ad_hour, attribution.ESTIMATED_CLICKS_PER_AD_HOUR_SQL),
 ]
 

@@ -12,7 +12,8 @@ Jobs:
   and a live catalog table), or on the payload's own hit time;
 * a landing zone: every record's ``hittime``, ``zip`` and ``day`` as Parquet
   partitioned by zip and day, exactly once, and the usual reads of it;
-* a quarantine listing of records that cannot give a zip or a day.
+* a quarantine listing of records that cannot give a zip or a day;
+* producer retries per Kafka partition and hour.
 
 The stored topic dump stands in for the broker: it is read as a file stream
 with Kafka's record schema (``tidemark.sources.kafka.read_kafka`` reads the
@@ -29,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.payload import decode_payload, json_fields
 from tidemark.functions.times import parse_event_time, utc_day
+from tidemark.operators.joins import interval_join
 from tidemark.operators.windows import windowed_count
 from tidemark.schemas import KAFKA_RECORDS, LANDED_HITS
 from tidemark.session import duration_text, run_folder
@@ -415,3 +417,67 @@ SELECT "partition", "offset", payload, reason FROM (
   FROM hit_records WHERE topic = 'web_hits'
 ) WHERE reason IS NOT NULL
 """
+
+
+def hit_retry_duplicates(
+    spark: SparkSession, tables_dir: str, within: str = "50 milliseconds"
+) -> DataFrame:
+    """Records and producer retries per Kafka partition and hour of record time.
+
+    A retry is a record whose key and payload equal those of another record
+    produced no more than ``within`` before it (or at the same time with a
+    smaller partition and offset). Found by an interval self-join on a hash of
+    key and payload, checked exactly afterwards; the join's time buckets keep
+    a hot key from landing in one task. Sizes the deduplication a consumer
+    needs. Tombstones (NULL payloads) are never retries.
+    """
+    records = hit_table(spark, tables_dir).select("key", "value", "partition", "offset", "timestamp")
+    sig = F.xxhash64(F.coalesce(F.col("key"), F.lit(b"")), F.col("key").isNull(), F.col("value"))
+    with_sig = records.where(F.col("value").isNotNull()).withColumn("sig", sig)
+    first = with_sig.select(*[F.col(c).alias(f"a_{c}") for c in with_sig.columns])
+    later = with_sig.select(*[F.col(c).alias(f"b_{c}") for c in with_sig.columns])
+    pairs = interval_join(first, later, "a_sig", "b_sig", "a_timestamp", "b_timestamp", within)
+    earlier = (F.col("a_timestamp") < F.col("b_timestamp")) | (
+        (F.col("a_timestamp") == F.col("b_timestamp"))
+        & (
+            (F.col("a_partition") < F.col("b_partition"))
+            | ((F.col("a_partition") == F.col("b_partition")) & (F.col("a_offset") < F.col("b_offset")))
+        )
+    )
+    retries = (
+        pairs.where(F.col("a_key").eqNullSafe(F.col("b_key")) & (F.col("a_value") == F.col("b_value")) & earlier)
+        .select(
+            F.col("b_partition").alias("partition"),
+            F.col("b_offset").alias("offset"),
+            F.col("b_timestamp").alias("timestamp"),
+        )
+        .dropDuplicates(["partition", "offset"])
+    )
+    hour = F.window("timestamp", "1 hour")
+    tagged = records.select("partition", hour.alias("w"), F.lit(1).alias("r"), F.lit(0).alias("d")).unionByName(
+        retries.select("partition", hour.alias("w"), F.lit(0).alias("r"), F.lit(1).alias("d"))
+    )
+    return tagged.groupBy("partition", "w").agg(
+        F.sum("r").cast("bigint").alias("records"), F.sum("d").cast("bigint").alias("retries")
+    ).select("partition", F.col("w.start").alias("hourStart"), "records", "retries")
+
+
+HIT_RETRY_DUPLICATES_SQL = """
+WITH r AS (
+  SELECT "partition" AS p, "offset" AS o, key, value, "timestamp" AS t
+  FROM hit_records WHERE topic = 'web_hits'
+), retries AS (
+  SELECT DISTINCT b.p, b.o, b.t
+  FROM r a JOIN r b
+    ON a.key IS NOT DISTINCT FROM b.key AND a.value = b.value
+   AND b.t >= a.t AND b.t <= a.t + INTERVAL 50 MILLISECOND
+   AND (a.t < b.t OR (a.t = b.t AND (a.p < b.p OR (a.p = b.p AND a.o < b.o))))
+), tagged AS (
+  SELECT p, t, 1 AS rec, 0 AS dup FROM r
+  UNION ALL
+  SELECT p, t, 0, 1 FROM retries
+)
+SELECT p AS "partition", to_timestamp(epoch_us(t) // 3600000000 * 3600) AS hourStart,
+       sum(rec) AS records, sum(dup) AS retries
+FROM tagged GROUP BY ALL
+"""
