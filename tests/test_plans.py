@@ -126,3 +126,26 @@ def test_batch_plans_stay_in_the_jvm(spark, tables_dir, job):
     plan = job(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
+
+
+def test_sampled_attribution_keeps_whole_pairs_of_kept_clicks(spark, tables_dir):
+    full = duck(tables_dir, attribution.CLICK_ATTRIBUTION_PAIRS_SQL)
+    got = spark_rows(attribution.sampled_click_attribution(spark, tables_dir))
+    assert set(got) <= set(full)
+    kept = {r[3] for r in got}
+    assert sorted((r for r in full if r[3] in kept), key=repr) == got
+    m = len({r[3] for r in full})
+    assert abs(len(kept) - 0.1 * m) <= 5 * math.sqrt(0.09 * m) + 1
+
+
+def test_click_estimates_stay_within_bound(spark, tables_dir):
+    true = {
+        (w, ad): c for w, ad, c in duck(tables_dir, """
+            SELECT time_bucket(INTERVAL 1 HOUR, clickTime::TIMESTAMP), clickAdId, count(*)
+            FROM ad_clicks WHERE clickAdId > 0 GROUP BY ALL""")
+    }
+    est = {(w, ad): e for w, ad, e in spark_rows(attribution.estimated_clicks_per_ad_hour(spark, tables_dir))}
+    assert set(est) <= set(true)
+    for group, c in true.items():
+        e = est.get(group, 0)
+        assert e % 10 == 0 and abs(e - c) <= 10 * (5 * math.sqrt(0.09 * c) + 1)
