@@ -2,6 +2,7 @@ import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 from tidemark.operators import interval_join, tokenize, windowed_count
 
 T0 = datetime(2024, 4, 1, tzinfo=timezone.utc)
@@ -129,3 +130,17 @@ def test_tokenize_keeps_line_time_and_empty_words(spark):
     df = spark.createDataFrame([("a  b", at(1)), ("   ", at(2)), ("", at(3))], "value string, timestamp timestamp")
     got = [(r.word, us(r.timestamp)) for r in tokenize(df).collect()]
     assert got == [("a", us(at(1))), ("", us(at(1))), ("b", us(at(1))), ("", us(at(3)))]
+
+
+def test_sample_keyed_is_repeatable_and_keeps_repeats_together(spark):
+    import math
+
+    from tidemark.operators import sample
+
+    df = spark.range(20_000).select((F.col("id") % 5000).alias("k"))
+    first = sorted(r.k for r in sample(df, 10, key="k").collect())
+    assert first == sorted(r.k for r in sample(df, 10, key="k").collect())
+    assert all(first.count(k) == 4 for k in set(first))
+    n = df.count()
+    k = sample(df, 10).count()
+    assert abs(k - 0.1 * n) <= 5 * math.sqrt(0.09 * n) + 1
