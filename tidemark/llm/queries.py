@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, decontaminate, exact_dedup, quality, toxicity
+from tidemark.llm import (
+    byte_bpe,
+    decontaminate,
+    exact_dedup,
+    language_model,
+    line_dedup,
+    near_dedup,
+    personal_data,
+    quality,
+    toxicity,
+    url_filter,
+)
 from tidemark.llm.batches import stored
 from tidemark.sources.files import stored_table
 
@@ -70,3 +81,37 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, with the positions of toxic words."""
     scores = toxicity.score_toxicity(stored_table(spark, sf_dir, "documents"), fitted_toxicity(spark, sf_dir))
     return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted", "toxic_words")
+
+
+def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of every document under a language model that learns from
+    nine tenths of them."""
+    documents = stored_table(spark, sf_dir, "documents")
+    return language_model.language_scores(documents.withColumn("held_out", _fold(10) == 0))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their shingles."""
+    return near_dedup.near_duplicates(stored_table(spark, sf_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document."""
+    return personal_data.find_personal_data(stored_table(spark, sf_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without passages of several lines that others have too."""
+    return line_dedup.drop_repeated_lines(stored_table(spark, sf_dir, "documents"))
+
+
+#: Hosts and paths that are always let through or kept out.
+URL_RULES = (
+    ("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"), ("com", "/de/", "block"),
+)
+
+
+def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether to keep each page, by its URL."""
+    return url_filter.judge_urls(stored_table(spark, sf_dir, "pages"), URL_RULES)

@@ -71,7 +71,14 @@ def _groups(texts: list[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each word in order, and the number of words of each text."""
+    hashes, _, counts = words_and_endings(texts)
+    return hashes, counts
+
+
+def words_and_endings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``word_hashes``, with each word's last byte in between."""
     hashes: list[np.ndarray] = [np.zeros(0, np.uint64)]
+    endings: list[np.ndarray] = [np.zeros(0, np.uint8)]
     counts = np.zeros(len(texts), np.int64)
     for at, parts in _groups(texts):
         data = np.frombuffer(b"\n".join(parts).lower() + b"\n", np.uint8)
@@ -86,10 +93,11 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE[data] * up, out=sums[1:])
         hashes.append(mix((sums[ends] - sums[starts]) * down[starts]))
+        endings.append(data[ends - 1])
         offsets = np.cumsum([0, *(len(p) + 1 for p in parts)])
         in_part = np.diff(np.searchsorted(starts, offsets))
         np.add.at(counts, at, in_part)
-    return np.concatenate(hashes), counts
+    return np.concatenate(hashes), np.concatenate(endings), counts
 
 
 def starts_of(counts: np.ndarray) -> np.ndarray:
