@@ -15,6 +15,7 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterable
 from hashlib import sha256
+from uuid import uuid4
 
 import pyarrow as pa
 import regex
@@ -196,24 +197,24 @@ class ByteBpe:
         return b"".join([known(x) or piece(x) for x in split.findall(text)])
 
 
-_coders: dict[int, ByteBpe] = {}
+_coders: dict[str, ByteBpe] = {}
 
 
-def _coder(shared: Broadcast) -> ByteBpe:
+def _coder(name: str, shared: Broadcast) -> ByteBpe:
     """The worker's encoder for a broadcast table, kept for its later tasks."""
-    if shared.id not in _coders:
+    if name not in _coders:
         _coders.clear()
-        _coders[shared.id] = ByteBpe(*shared.value)
-    return _coders[shared.id]
+        _coders[name] = ByteBpe(*shared.value)
+    return _coders[name]
 
 
 def encode_texts(documents: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataFrame:
     """``doc_id`` and ``token_ids`` (little-endian 32-bit integers) of each
     row's whole text, one row per row. NULL and empty texts have no tokens."""
-    shared = documents.sparkSession.sparkContext.broadcast((ranks, pattern))
+    shared, name = documents.sparkSession.sparkContext.broadcast((ranks, pattern)), uuid4().hex
 
     def make():
-        coder = _coder(shared)
+        coder = _coder(name, shared)
 
         def run(batch: pa.RecordBatch) -> dict:
             texts = batch["text"].to_pylist()
@@ -224,7 +225,7 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], pattern: str) ->
                        f"doc_id {_id_type(documents)}, token_ids binary")
 
 
-def token_digests(encoded: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataFrame:
+def token_digests(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Decode ``token_ids`` again and describe both sides: ``doc_id``,
     ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``, in lowercase hex."""
     shared = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})

@@ -21,28 +21,32 @@ def _hash(data: bytes) -> int:
     return int.from_bytes(blake2b(data, digest_size=8).digest(), "little", signed=True)
 
 
-def line_chunks(text: bytes, window: int, spread: int, least: int) -> list[tuple[int, int, int]]:
+def line_chunks(text: bytes, window: int, spread: int) -> list[tuple[int, int, int]]:
     """Chunks of a text as start, end (in bytes) and number of lines.
 
-    After ``least`` lines, a chunk ends where the rolling hash over the last
-    ``window`` lines is a multiple of ``spread``. The last chunk may be shorter.
+    A chunk ends where the rolling hash over the last ``window`` lines is a multiple
+    of ``spread`` and was none a line before. Only the lines around a place decide,
+    and every chunk but a text's first and last has two lines or more.
     """
     out, recent = [], [0] * window
     start = at = lines = 0
-    for line in text.splitlines(keepends=True) if text else ():
+    before = False
+    for line in text.splitlines(keepends=True):
         at += len(line)
         lines += 1
         recent = [*recent[1:], _hash(line.rstrip())]
-        if lines >= least and sum(h * 31**i for i, h in enumerate(recent)) // 64 % spread == 0:
+        now = sum(h * 31**i for i, h in enumerate(recent)) // 64 % spread == 0
+        if now and not before:
             out.append((start, at, lines))
             start, lines = at, 0
+        before = now
     if lines:
         out.append((start, at, lines))
     return out
 
 
 def drop_repeated_lines(
-    documents: DataFrame, window: int = 2, spread: int = 3, least: int = 2
+    documents: DataFrame, window: int = 2, spread: int = 2, least: int = 2
 ) -> DataFrame:
     """One row per row of ``documents``: ``doc_id``, ``text`` without repeated chunks,
     ``n_chunks``, and ``removed``, the spans that were cut out (in bytes of UTF-8,
@@ -60,7 +64,7 @@ def drop_repeated_lines(
         def run(batch: pa.RecordBatch) -> dict:
             texts, of, found = batch["text"].to_pylist(), [], []
             for i, text in enumerate(texts):
-                for start, end, lines in line_chunks(text, window, spread, least):
+                for start, end, lines in line_chunks(text, window, spread):
                     if lines >= least:
                         of.append(i)
                         found.append((start, end, text[start:end].rstrip()))
@@ -85,7 +89,7 @@ def drop_repeated_lines(
             out: dict[str, list] = {"text": [], "n_chunks": [], "removed": []}
             for text, spans in zip(batch["text"].to_pylist(), batch["removed"].to_pylist()):
                 gone, seen, kept, cuts = {s["start"] for s in spans or ()}, set(), [], []
-                chunks = line_chunks(text, window, spread, least)
+                chunks = line_chunks(text, window, spread)
                 for start, end, lines in chunks:
                     chunk = text[start:end].rstrip()
                     if lines >= least and (start in gone or chunk in seen):

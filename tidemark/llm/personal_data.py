@@ -31,7 +31,9 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_TOKEN = re.compile(r"[^\s,;:!?\"'<>|=\[\]{}]*[0-9@][^\s,;:!?\"'<>|=\[\]{}]*")
+#: A token from its first digit or ``@`` on, and what may stand before that.
+_TOKEN = re.compile(r"[0-9@][^\s,;:!?\"'<>|=\[\]{}]*")
+_HEAD = re.compile(r"[^\s,;:!?\"'<>|=\[\]{}]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 Span = tuple[int, int]
@@ -114,10 +116,10 @@ def token_graph(texts: list[str]) -> Graph:
     for i, text in enumerate(texts):
         end, last = -9, {}
         for m in _TOKEN.finditer(text):
-            token = m[0].rstrip(".-")
-            if not token:
-                continue
             at, start = len(spans), m.start()
+            while start > max(end, 0) and _HEAD.match(text, start - 1):
+                start -= 1
+            token = text[start : m.end()].rstrip(".-")
             if start - end <= 2:
                 chain.append((at - 1, at))
             key = _key(token)

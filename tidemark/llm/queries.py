@@ -67,7 +67,7 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document encoded to token ids and decoded again."""
     ranks = byte_ranks()
     encoded = byte_bpe.encode_texts(stored_table(spark, sf_dir, "documents"), ranks, SPLIT)
-    return byte_bpe.token_digests(encoded, ranks, SPLIT)
+    return byte_bpe.token_digests(encoded, ranks)
 
 
 def fitted_toxicity(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:

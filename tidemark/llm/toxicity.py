@@ -79,7 +79,7 @@ class ToxicityModel:
         at = np.flatnonzero(evidence)
         if not len(at):
             return at, np.zeros(0)
-        gaps = np.diff(np.concatenate(([-1], at, [len(evidence)])))
+        gaps = np.diff(np.concatenate(([-1], at, [len(evidence) - 1])))
         steps = {n: self.gap(int(n)).tolist() for n in np.unique(gaps)}
         gains = np.exp(np.clip(evidence[at], -30, 30)).tolist()
         forward, a, b = [], 1.0, 0.0

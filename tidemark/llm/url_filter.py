@@ -28,7 +28,7 @@ Rule = tuple[str, str, str]
 UNWANTED = ("adult", "ads", "bets", "casino", "pills", "spam")
 
 _LETTERS = re.compile(r"[^\W\d_]+|\d+")
-_TAG = re.compile(r"<(?:script|style)\b.*?</(?:script|style)>|<[^>]*>", re.S | re.I)
+_TAG = re.compile(r"<[^<>]*>")
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
