@@ -225,9 +225,10 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], pattern: str) ->
                        f"doc_id {_id_type(documents)}, token_ids binary")
 
 
-def token_digests(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def token_digests(encoded: DataFrame, ranks: dict[bytes, int], keep_ids: bool = False) -> DataFrame:
     """Decode ``token_ids`` again and describe both sides: ``doc_id``,
-    ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``, in lowercase hex."""
+    ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``, in lowercase hex. With
+    ``keep_ids``, ``token_ids`` stay as a last column."""
     shared = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
 
     def make():
@@ -236,7 +237,7 @@ def token_digests(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         def run(batch: pa.RecordBatch) -> dict:
             ids = batch["token_ids"].to_pylist()
             return {
-                "doc_id": batch["doc_id"],
+                "doc_id": batch["doc_id"], "token_ids": batch["token_ids"],
                 "n_tokens": [len(x) // 4 for x in ids],
                 "ids_sha256": [sha256(x).hexdigest() for x in ids],
                 "decoded_sha256": [
@@ -246,7 +247,7 @@ def token_digests(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         return run
 
     return map_batches(encoded.select("doc_id", "token_ids"), make,
-                       f"doc_id {_id_type(encoded)}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+                       f"doc_id {_id_type(encoded)}, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", token_ids binary" * keep_ids)
 
 
 def _id_type(frame: DataFrame) -> str:

@@ -20,7 +20,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import arrow_schema, map_batches, stored, text_column
@@ -61,8 +61,8 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _signed(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (digest of the set, NULL if empty) and
-    ``signature`` of every row."""
+    """``doc_id``, ``text_key``, ``n_shingles``, ``node`` (digest of the set, NULL if
+    empty) and ``signature`` of every row."""
     def make():
         def run(batch: pa.RecordBatch) -> dict:
             sets = shingle_sets(batch["text"].to_pylist())
@@ -72,10 +72,17 @@ def _signed(documents: DataFrame) -> DataFrame:
             if full:
                 for i, row in zip(full, signatures([sets[i] for i in full])):
                     nodes[i], signed[i] = _digest(sets[i]), row.tobytes()
-            return {"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets], "node": nodes, "signature": signed}
+            return {"doc_id": batch["doc_id"], "text_key": batch["text_key"], "n_shingles": [len(s) for s in sets],
+                    "node": nodes, "signature": signed}
         return run
 
-    return map_batches(documents, make, f"doc_id {_kind(documents)}, n_shingles long, node binary, signature binary")
+    return map_batches(documents, make, f"doc_id {_kind(documents)}, text_key long, n_shingles long, "
+                                        "node binary, signature binary")
+
+
+def _text_key() -> Column:
+    """Tells texts apart whose rows share an id."""
+    return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text_key")
 
 
 def _digest(shingles: np.ndarray) -> bytes:
@@ -231,8 +238,8 @@ def _confirmed(percent: int) -> Callable[[pa.Table], Iterator[tuple[int, int]]]:
 
 
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
-    """One row per row of ``documents``: ``doc_id``, ``n_shingles``, ``component_id`` and
-    ``kept``.
+    """One row per row of ``documents``: ``doc_id``, ``n_shingles``, ``component_id``,
+    ``kept`` and ``text_key`` (hash of the text).
 
     Documents are linked if the shingles they share are at least ``percent`` percent
     (80 or more) of those that either has. ``component_id`` is the smallest ``doc_id``
@@ -240,7 +247,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     white space have no shingles and are linked with nothing. NULL ids count as
     larger than all others.
     """
-    rows = documents.select("doc_id", text_column().alias("text"))
+    rows = documents.select("doc_id", text_column().alias("text"), _text_key())
     signed = stored(_signed(rows), "signatures")
     classes = signed.where("node IS NOT NULL").dropDuplicates(["node"]).select("node", "signature")
     classes = stored(classes, "classes")
@@ -277,10 +284,21 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
         "node", F.coalesce("component_id", "first_id").alias("component_id"))
     same = Window.partitionBy("doc_id", "component_id").orderBy("n_shingles", "node")
     return (
-        signed.select("doc_id", "n_shingles", "node").join(of_class, "node", "left")
+        signed.select("doc_id", "n_shingles", "node", "text_key").join(of_class, "node", "left")
         .withColumn("component_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
         .withColumn("nth", F.row_number().over(same))
         .select("doc_id", "n_shingles", "component_id",
                 (F.col("node").isNull() | F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("nth") == 1))
-                .alias("kept"))
+                .alias("kept"), "text_key")
     )
+
+
+def drop_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
+    """The rows of ``documents`` that remain when one document of each group of
+    near duplicates is kept; all columns stay."""
+    names = [F.col(f"`{c}`") for c in documents.columns]
+    rows = documents.select(F.struct(*names).alias("row"), F.col("doc_id").alias("id"), _text_key())
+    kept = near_duplicates(documents, percent).where("kept").select("doc_id", F.col("text_key").alias("key"))
+    same = Window.partitionBy("id", "text_key").orderBy("id")
+    found = rows.join(kept, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("text_key") == F.col("key")), "left_semi")
+    return found.withColumn("nth", F.row_number().over(same)).where("nth = 1").select("row.*")
