@@ -79,15 +79,13 @@ def interval(value: str | int | float | timedelta) -> Column:
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder named by the session's checkpoint directory setting."""
+    """The shared folder named by the session's checkpoint directory setting, or
+    else one under the session's warehouse, which executors reach as well."""
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "no shared checkpoint folder: set spark.checkpoint.dir "
-            "(or SparkContext.setCheckpointDir) to a folder every executor can reach"
-        )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     return root.rstrip("/")
 
 
