@@ -8,6 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _CORRUPT = "_corrupt_payload"
+_JSON_SPACE = " \t\r\n"
+_STRICT = {
+    "mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+}
 
 
 def decode_payload(value: Column | str) -> Column:
@@ -19,22 +23,10 @@ def decode_payload(value: Column | str) -> Column:
 def is_json_object(text: Column | str) -> Column:
     """True when the text is one complete JSON object and nothing else.
 
-    Truncated objects, arrays, scalars, empty text and trailing text after the
+    Truncated objects, arrays, scalars, empty text and more text after the
     closing brace all give false; NULL gives false.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    parsed = F.from_json(
-        text,
-        f"{_CORRUPT} string",
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
-    )
-    return F.coalesce(
-        F.ltrim(text).startswith("{")
-        & F.rtrim(text).endswith("}")
-        & parsed.isNotNull()
-        & parsed[_CORRUPT].isNull(),
-        F.lit(False),
-    )
+    return json_fields(text, [], "whole")["whole"]
 
 
 def json_fields(
@@ -52,17 +44,16 @@ def json_fields(
     complete JSON object (see ``is_json_object``), from the same parse.
     """
     text = F.col(text) if isinstance(text, str) else text
-    schema = ", ".join(f"`{n}` string" for n in names) + f", `{_CORRUPT}` string"
-    parsed = F.from_json(
-        text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-    )
+    schema = ", ".join(f"`{n}` string" for n in [*names, _CORRUPT])
+    # In an array, anything after the object would be a second element or an error.
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>", _STRICT)
+    first = F.get(parsed, F.lit(0))
     whole = (
-        parsed.isNotNull()
-        & parsed[_CORRUPT].isNull()
-        & F.ltrim(text).startswith("{")
-        & F.rtrim(text).endswith("}")
+        (F.size(parsed) == 1) & first.isNotNull() & first[_CORRUPT].isNull()
+        & F.trim(text, F.lit(_JSON_SPACE)).startswith("{")
+        & F.trim(text, F.lit(_JSON_SPACE)).endswith("}")
     )
-    fields = [F.when(whole, parsed[n]).alias(n) for n in names]
+    fields = [F.when(whole, first[n]).alias(n) for n in names]
     if validity:
         fields.append(F.coalesce(whole, F.lit(False)).alias(validity))
     return F.struct(*fields)

@@ -11,8 +11,8 @@ from tidemark.session import interval
 
 # Readable forms: date and time with a space or T between them, an optional
 # fraction of up to six digits, and an optional Z or +HH:MM / -HH:MM offset.
-READABLE_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+READABLE_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_event_time(text: Column | str) -> Column:

@@ -36,6 +36,7 @@ JOIN_TYPES = {
 
 _LB = "__tidemark_bucket"
 _RB = "__tidemark_bucket_r"
+_LK, _RK = "__left_id", "__right_id"
 
 
 def _bucket(ts: Column, bucket_us: int) -> Column:
@@ -80,8 +81,12 @@ def interval_join(
         out_cols = [left[c] for c in left.columns] + [right[c] for c in right.columns]
         return left.join(right, cond, join_type).select(*out_cols)
 
-    lb = left.withColumn(_LB, _bucket(lt, bucket_us))
-    rb = right.withColumn(
+    # Keys computed after the watermarks: Spark would otherwise drop rows with a
+    # NULL key before the watermark sees how late they are.
+    left_id = F.when(lt.isNotNull(), F.col(left_key))
+    right_id = F.when(rt.isNotNull(), F.col(right_key))
+    lb = left.withColumns({_LB: _bucket(lt, bucket_us), _LK: left_id})
+    rb = right.withColumn(_RK, right_id).withColumn(
         _RB,
         F.explode(
             F.sequence(
@@ -91,7 +96,7 @@ def interval_join(
         ),
     )
     cond = (
-        (lb[left_key] == rb[right_key])
+        (lb[_LK] == rb[_RK])
         & (lb[_LB] == rb[_RB])
         & (rb[right_time] >= lb[left_time])
         & (rb[right_time] <= lb[left_time] + span)

@@ -17,4 +17,4 @@ def sample(df: DataFrame, percent: float = 10, key: str | None = None) -> DataFr
     """
     if key is None:
         return df.where(random_sample(percent))
-    return df.where(keyed_sample(key, int(percent)))
+    return df.where(keyed_sample(key, percent))

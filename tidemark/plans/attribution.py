@@ -321,16 +321,16 @@ def attributed_clicks_per_ad_hour(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def estimated_clicks_per_ad_hour(
-    spark: SparkSession, tables_dir: str, percent: int = 10
+    spark: SparkSession, tables_dir: str, percent: float = 10
 ) -> DataFrame:
     """Clicks per ad and hour estimated from a repeatable sample keyed by click
     id, scaled up by ``100 / percent``; the same input always gives the same
     estimates."""
     clicks = valid_clicks(stored_table(spark, tables_dir, "ad_clicks"))
     sampled = clicks.where(keyed_sample("clickId", percent))
-    scale = int(round(100 / percent))
+    scale = 100 / percent
     return sampled.groupBy(F.window("clickTime", "1 hour").alias("w"), "clickAdId").agg(
-        (F.count(F.lit(1)) * F.lit(scale)).cast("bigint").alias("estimatedClicks")
+        F.round(F.count(F.lit(1)) * F.lit(scale)).cast("bigint").alias("estimatedClicks")
     ).select(F.col("w.start").alias("windowStart"), "clickAdId", "estimatedClicks")
 
 

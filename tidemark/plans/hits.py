@@ -48,8 +48,6 @@ from tidemark.streaming.sinks import (
 TOPIC = "web_hits"
 HIT_FIELDS = ("zip", "hittime")
 
-REASONS = ("null_payload", "bad_json", "no_zip", "no_day")
-
 
 def topic_records(records: DataFrame, topic: str = TOPIC) -> DataFrame:
     """Records of one topic."""
@@ -64,7 +62,9 @@ def with_hit_fields(records: DataFrame, day: bool = False, validity: str | None
     extracted = {"zip": F.col("__hit.zip"), "hittime": F.col("__hit.hittime")}
     if validity:
         extracted[validity] = F.col(f"__hit.{validity}")
-    out = records.withColumn("__hit", fields).withColumns(extracted).drop("__hit")
+    # Spark keeps filters above an explode, so that none repeats the parsing.
+    out = records.select("*", F.explode(F.array(fields)).alias("__hit"))
+    out = out.withColumns(extracted).drop("__hit")
     if day:
         out = out.withColumn("day", utc_day(parse_event_time("hittime")))
     return out
@@ -75,9 +75,21 @@ def with_zip(records: DataFrame) -> DataFrame:
     return records.withColumn("zip", json_fields(decode_payload("value"), ["zip"])["zip"])
 
 
+#: Longest zip, in bytes, that names a folder. Escaping can triple it.
+FOLDER_BYTES = 80
+
+
 def landing_rows(records: DataFrame) -> DataFrame:
-    """``hittime, zip, day`` for each record: what the landing zone stores."""
-    return with_hit_fields(records, day=True).select("hittime", "zip", "day")
+    """``hittime, exact_zip, zip, day`` for each record: what the landing zone
+    stores. A zip that can't name a folder, empty or very long, is kept as
+    ``exact_zip`` in the folder of records without a zip."""
+    fits = F.octet_length("zip").between(1, FOLDER_BYTES)
+    return with_hit_fields(records, day=True).select(
+        "hittime",
+        F.when(~fits, F.col("zip")).alias("exact_zip"),
+        F.when(fits, F.col("zip")).alias("zip"),
+        "day",
+    )
 
 
 def quarantine_rows(records: DataFrame) -> DataFrame:
@@ -158,7 +170,49 @@ def start_landing_with_quarantine(
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """The landed hits, with zip and day read as text (leading zeros kept)."""
-    return read_output(spark, path, LANDED_HITS)
+    hits = read_output(spark, path, LANDED_HITS)
+    return hits.select("hittime", F.coalesce("exact_zip", "zip").alias("zip"), "day")
+
+
+def hits_per_zip_day(spark: SparkSession, path: str) -> DataFrame:
+    """Hits per zip and day in an existing landing folder."""
+    return read_landing(spark, path).groupBy("zip", "day").agg(F.count(F.lit(1)).alias("hits"))
+
+
+def hits_of_zip_day(spark: SparkSession, path: str, zip_code: str, day: str) -> DataFrame:
+    """Hits of one zip on one day in an existing landing folder. Only the one
+    partition folder is listed and read."""
+    hits = read_output(spark, path, LANDED_HITS)
+    fits = 1 <= len(zip_code.encode()) <= FOLDER_BYTES
+    same = F.col("zip" if fits else "exact_zip") == F.lit(zip_code)
+    where = same if fits else F.col("zip").isNull() & same
+    return hits.where(where & (F.col("day") == F.lit(day))).select(
+        "hittime", F.coalesce("exact_zip", "zip").alias("zip"), "day"
+    )
+
+
+def start_zip_counts(
+    records: DataFrame,
+    path: str,
+    checkpoint: str,
+    mode: str = "update",
+    delay: str | None = None,
+    size: str = "10 seconds",
+    slide: str | None = "5 seconds",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Count records per zip and window into ``path``; returns the running query.
+
+    ``update`` writes changed groups (``read_latest``), ``complete`` the whole table
+    each time (``read_snapshot``), and ``append`` each window once it is final, which
+    takes a lateness allowance ``delay``.
+    """
+    sinks = {"update": to_changes, "complete": to_snapshots, "append": to_parquet}
+    if mode not in sinks:
+        raise ValueError(f"unknown output mode {mode!r}; use one of {', '.join(sinks)}")
+    if mode == "append" and delay is None:
+        raise ValueError("append mode needs a lateness allowance (delay)")
+    return sinks[mode](zip_counts(records, size, slide, delay=delay), path, checkpoint, trigger=trigger)
 
 
 def _run(spark: SparkSession, job: str) -> str:
@@ -202,8 +256,7 @@ def zip_hit_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per zip in 10 s windows sliding by 5 s of record time, emitted
     in update mode; returns the last value of every group."""
     run = _run(spark, "zip_hit_window_counts")
-    counts = zip_counts(hit_stream(spark, tables_dir))
-    drain(to_changes(counts, f"{run}/changes", f"{run}/checkpoint"))
+    drain(start_zip_counts(hit_stream(spark, tables_dir), f"{run}/changes", f"{run}/checkpoint"))
     return read_latest(spark, f"{run}/changes", ["window", "zip"])
 
 
@@ -260,27 +313,29 @@ def live_table_sql(
     return spark.sql(f"SELECT * FROM {table}")
 
 
+def _landed(spark: SparkSession, tables_dir: str) -> str:
+    """Land every record of the stored topic in a new folder."""
+    run = _run(spark, "hit_landing")
+    drain(start_landing(hit_stream(spark, tables_dir), f"{run}/hits", f"{run}/checkpoint"))
+    return f"{run}/hits"
+
+
 def hit_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every record's hittime, zip and day as Parquet partitioned by zip
     and day, and read the committed folder back."""
-    run = _run(spark, "hit_landing")
-    drain(start_landing(hit_stream(spark, tables_dir), f"{run}/hits", f"{run}/checkpoint"))
-    return read_landing(spark, f"{run}/hits")
+    return read_landing(spark, _landed(spark, tables_dir))
 
 
 def landed_hits_per_zip_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits per zip and day counted over the landing folder."""
-    landed = hit_landing(spark, tables_dir)
-    return landed.groupBy("zip", "day").agg(F.count(F.lit(1)).alias("hits"))
+    return hits_per_zip_day(spark, _landed(spark, tables_dir))
 
 
 def landed_hits_one_partition(
     spark: SparkSession, tables_dir: str, zip_code: str = "04410", day: str = "2024-04-03"
 ) -> DataFrame:
-    """Landed hits of one zip on one day. The filter is on the partition
-    columns, so only that folder is listed and read."""
-    landed = hit_landing(spark, tables_dir)
-    return landed.where((F.col("zip") == F.lit(zip_code)) & (F.col("day") == F.lit(day)))
+    """Landed hits of one zip on one day."""
+    return hits_of_zip_day(spark, _landed(spark, tables_dir), zip_code, day)
 
 
 def hit_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

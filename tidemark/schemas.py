@@ -67,6 +67,7 @@ ATTRIBUTION = StructType(
 LANDED_HITS = StructType(
     [
         StructField("hittime", StringType()),
+        StructField("exact_zip", StringType()),
         StructField("zip", StringType()),
         StructField("day", StringType()),
     ]

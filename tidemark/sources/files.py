@@ -37,9 +37,20 @@ def stored_stream(
     tables_dir: str,
     table: str,
     schema: StructType,
-    max_files_per_trigger: int | None = 64,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream a stored table kept as ``<tables_dir>/<table>.parquet``."""
+    """Stream a stored table kept as ``<tables_dir>/<table>.parquet``, one file or
+    a folder of files.
+
+    All files come in one micro-batch by default. The files of a stored table need
+    not lie in arrival order, and in several micro-batches rows of an earlier
+    time would then count as late.
+    """
+    path = f"{tables_dir.rstrip('/')}/{table}.parquet"
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(place).isDirectory():
+        return read_events(spark, path, schema, max_files_per_trigger)
     return read_events(
         spark, tables_dir, schema, max_files_per_trigger, glob=f"{table}.parquet"
     )

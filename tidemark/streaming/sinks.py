@@ -15,17 +15,22 @@ Every sink takes its own checkpoint folder; two queries never share one.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-_VERSION = "snapshot_version"
 _BATCH = "change_batch"
 
 
+def _new_version(path: str, batch_id: int) -> str:
+    """A new folder for one attempt at a batch's version of a table."""
+    return f"{path}/{batch_id:012d}-{uuid.uuid4().hex}"
+
+
 class _OwnVersions:
     """Versions a sink wrote during this run. Once a newer version is
     published, versions older than the one before it are deleted; versions
@@ -96,30 +101,32 @@ def to_snapshots(
 ) -> StreamingQuery:
     """Write a complete-mode aggregate as one whole version per trigger.
 
-    Version ``n`` lands in ``<path>/snapshot_version=n``; rewriting a version
-    on replay overwrites only that folder, so a retried batch is harmless.
-    ``read_snapshot`` returns the newest version. Versions this run wrote
+    Each attempt at a batch lands in a folder of its own, so a replayed batch never
+    touches what readers scan. ``read_snapshot`` returns the newest finished version.
+    Versions this run wrote
     are deleted once two newer ones exist, so readers still scanning the
     previous version are not disturbed.
     """
     versions = _OwnVersions(df.sparkSession)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        version = f"{path}/{_VERSION}={batch_id}"
-        batch.write.mode("overwrite").parquet(version)
+        version = _new_version(path, batch_id)
+        batch.write.parquet(version)
         versions.published(version)
 
     return _writer(df, checkpoint, "complete", trigger, name).foreachBatch(write).start()
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The newest version written by ``to_snapshots``."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(StructType([*schema.fields, StructField(_VERSION, LongType())]))
-    all_versions = reader.parquet(path)
-    latest = all_versions.agg(F.max(_VERSION)).first()[0]
-    return all_versions.where(F.col(_VERSION) == F.lit(latest)).drop(_VERSION)
+    """The newest version that ``to_snapshots`` finished writing."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    finished = [(f.getPath().getParent(), f.getModificationTime()) for f in files.globStatus(pattern) or ()]
+    if not finished:
+        raise FileNotFoundError(f"no finished version in {path}")
+    newest = max(finished, key=lambda v: (int(v[0].getName().partition("-")[0]), v[1]))[0]
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(newest.toString())
 
 
 def to_changes(
@@ -147,8 +154,8 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFram
     """
     changes = spark.read.parquet(path)
     values = [c for c in changes.columns if c not in keys and c != _BATCH]
-    newest = F.max_by(F.struct(*values), F.col(_BATCH)).alias("__latest")
-    return changes.groupBy(*keys).agg(newest).select(*keys, "__latest.*")
+    newest = [F.max_by(c, _BATCH).alias(c) for c in values]
+    return changes.groupBy(*keys).agg(*newest).select(*keys, *values)
 
 
 def to_table(
@@ -184,8 +191,8 @@ def to_live_table(
     versions = _OwnVersions(spark)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        version = f"{path}/{_VERSION}={batch_id}"
-        batch.write.mode("overwrite").parquet(version)
+        version = _new_version(path, batch_id)
+        batch.write.parquet(version)
         if not spark.catalog.tableExists(table):
             spark.sql(
                 f"CREATE TABLE {table} USING parquet LOCATION '{version}'"
