@@ -183,7 +183,7 @@ def _train_chain(
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, toxic_rows: int = 1500, clean_rows: int = 3000,
+    documents: DataFrame, labels: DataFrame, toxic_rows: int = 800, clean_rows: int = 1600,
     most_bytes: int = 20_000, steps: int = 120,
 ) -> ToxicityModel:
     """Fit on a bounded sample of the rows of ``labels`` (``doc_id``, ``label``).
@@ -209,9 +209,12 @@ def fit_toxicity(
                              np.array([np.log(prior / (1 - prior)), 0.0, 0.0, 0.0]))
 
     sequences, tags = [], []
+    of_word: dict[str, list[int]] = {}
     for is_toxic, group in ((1, toxic), (0, clean)):
         for words in group:
-            found = [[telling[s] for s in spellings(w) if s in telling] for w in words]
+            for w in set(words) - of_word.keys():
+                of_word[w] = [telling[s] for s in spellings(w) if s in telling]
+            found = [of_word[w] for w in words]
             at = [i for i, f in enumerate(found) if f] or [len(words) // 2]
             for i in at[:: max(1, len(at) // 3)][:3]:  # a few places of each document
                 part = found[max(0, i - AROUND) : i + AROUND + 1]
