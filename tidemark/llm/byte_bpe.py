@@ -80,7 +80,7 @@ class PrefixEncoding:
         data, last = self.data, self.last
         ranks, sizes, pairs = self.coder.ranks, self.coder.sizes, self.coder.pairs
         for end in range(len(last), len(data) + 1):
-            for size in sizes[data[end - 2 : end]] if end > 1 else (1,):
+            for size in sizes[data[max(0, end - 3) : end]]:
                 if size > end:
                     continue
                 token = data[end - size : end]
@@ -109,6 +109,21 @@ class PrefixEncoding:
         return out[::-1]
 
 
+class Lengths(dict):
+    """The lengths of tokens that can end in some last bytes, longest first."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.ranks, self.longer = ranks, defaultdict(set)
+        for token in ranks:
+            if len(token) > 3:
+                self.longer[token[-3:]].add(len(token))
+
+    def __missing__(self, end: bytes) -> tuple[int, ...]:
+        short = {size for size in range(1, len(end) + 1) if end[-size:] in self.ranks}
+        self[end] = tuple(sorted(self.longer.get(end, set()) | short, reverse=True))
+        return self[end]
+
+
 class ByteBpe:
     """Encoder for a table of ranks and a split pattern. Every single byte must
     be a token."""
@@ -116,16 +131,13 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int], pattern: str) -> None:
         self.ranks = ranks
         self.common, self.any = split_pattern(pattern, 0x10000), split_pattern(pattern)
-        ends: dict[bytes, set[int]] = {}
-        for token in ranks:
-            if len(token) > 1:
-                ends.setdefault(token[-2:], {1}).add(len(token))
-        #: By a prefix's last two bytes, the lengths its last token can have.
-        self.sizes = defaultdict(lambda: (1,), {k: tuple(sorted(v, reverse=True)) for k, v in ends.items()})
+        #: By a prefix's last three bytes, the lengths its last token can have.
+        self.sizes = Lengths(ranks)
         self.pairs: dict[tuple[bytes, bytes], bool] = {}
         self.pieces: dict[str, bytes] = {}
-        #: Last tokens of all prefixes of byte strings that pieces start with.
-        self.stems: dict[bytes, list[bytes]] = {}
+        #: Last tokens of all prefixes of byte strings that pieces start with, in
+        #: tuples, which Python's garbage collector needn't visit again and again.
+        self.stems: dict[bytes, tuple[bytes, ...]] = {}
         self.edges: dict[bytes, tuple | None] = {b"": None}
 
     def _edges(self, token: bytes) -> tuple | None:
@@ -178,7 +190,7 @@ class ByteBpe:
             return array("I", PrefixEncoding(self, data).ids()).tobytes()
         cuts = range(len(data) - len(data) % STEM, 0, -STEM)
         known = next((x for cut in cuts if (x := self.stems.get(data[:cut]))), None)
-        coded = PrefixEncoding(self, data, known and known.copy())
+        coded = PrefixEncoding(self, data, known and list(known))
         ids = array("I", coded.ids()).tobytes()
         if len(self.pieces) >= KEPT or len(self.stems) >= KEPT:
             self.pieces.clear()
@@ -186,7 +198,7 @@ class ByteBpe:
         for cut in cuts:
             if known and cut < len(known):
                 break
-            self.stems[data[:cut]] = coded.last[: cut + 1]
+            self.stems[data[:cut]] = tuple(coded.last[: cut + 1])
         self.pieces[text] = ids
         return ids
 
