@@ -6,7 +6,7 @@ import math
 import pytest
 
 from tests.oracle import duck, spark_rows
-from tidemark.plans import attribution, clicks, hits, words
+from tidemark.plans import attribution, clicks, hits, visits, words
 
 BATCH_CASES = [
     (attribution.click_attribution_batch, attribution.CLICK_ATTRIBUTION_PAIRS_SQL),
@@ -28,6 +28,10 @@ BATCH_CASES = [
     (words.split_lines, words.SPLIT_WORDS_SQL),
     (hits.hit_retry_duplicates, hits.HIT_RETRY_DUPLICATES_SQL),
     (attribution.estimated_clicks_per_ad_hour, attribution.ESTIMATED_CLICKS_PER_AD_HOUR_SQL),
+    (attribution.last_touch_attribution, attribution.LAST_TOUCH_ATTRIBUTION_SQL),
+    (words.trending_words, words.TRENDING_WORDS_SQL),
+    (visits.clean_hits, visits.CLEAN_HITS_SQL),
+    (visits.visitor_visits, visits.VISITOR_VISITS_SQL),
 ]
 
 
@@ -58,6 +62,8 @@ STREAM_CASES = [
     (clicks.complete_mode, clicks.TUMBLING_COUNT_SQL),
     (attribution.interval_join_inner, attribution.INTERVAL_JOIN_INNER_SQL),
     (attribution.interval_join_left_outer, attribution.INTERVAL_JOIN_LEFT_OUTER_SQL),
+    (hits.hit_landing_by_zip_prefix, hits.HIT_LANDING_BY_ZIP_PREFIX_SQL),
+    (hits.zip_counts_by_mode, hits.ZIP_COUNTS_BY_MODE_SQL),
 ]
 
 

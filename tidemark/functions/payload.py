@@ -57,3 +57,11 @@ def json_fields(
     if validity:
         fields.append(F.coalesce(whole, F.lit(False)).alias(validity))
     return F.struct(*fields)
+
+
+def json_numbers(text: Column | str, names: Sequence[str]) -> Column:
+    """Struct of the named top-level fields of a JSON object as doubles, NULL where
+    a field is not a JSON number. Tells a number from a string of digits; whether
+    the object is complete is for ``json_fields`` to say."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.from_json(text, ", ".join(f"`{n}` double" for n in names), _STRICT)

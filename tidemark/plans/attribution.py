@@ -290,6 +290,65 @@ def click_attribution_outer_batch(
     )
 
 
+def credit_last_touch(
+    impressions: DataFrame, clicks: DataFrame, within: Duration = "10 seconds"
+) -> DataFrame:
+    """Each valid click once, with the latest impression of its ad in the period
+    ``within`` before it, or NULLs. Of equal times the smallest ``impressionId`` wins,
+    and redelivered copies count once.
+
+    No pairs are built. Both feeds are read in time order per ad and time bucket,
+    carrying the latest impression along. An impression whose period reaches into the
+    next bucket stands in both, so a hot ad spreads over many tasks.
+    """
+    period = duration_us(within)
+    bucket = 6 * period
+    imp = impressions.where("impressionAdId > 0").dropDuplicates(["impressionId"])
+    clk = valid_clicks(clicks).dropDuplicates(["clickId"])
+    start = F.unix_micros("impressionTime")
+    touches = imp.select(
+        F.col("impressionAdId").alias("ad"), start.alias("at"), F.lit(0).alias("kind"),
+        F.explode(F.sequence(F.floor(start / bucket), F.floor((start + period) / bucket))).alias("bucket"),
+        F.struct("impressionId", "impressionTime").alias("touch"),
+        *[F.lit(None).cast(clicks.schema[c].dataType).alias(c) for c in ("clickId", "clickTime")],
+    )
+    at = F.unix_micros("clickTime")
+    credited = clk.select(
+        F.col("clickAdId").alias("ad"), at.alias("at"), F.lit(1).alias("kind"), F.floor(at / bucket).alias("bucket"),
+        F.lit(None).cast(touches.schema["touch"].dataType).alias("touch"), "clickId", "clickTime",
+    )
+    # Impressions come before clicks of the same time, the smallest id last.
+    so_far = Window.partitionBy("ad", "bucket").orderBy("at", "kind", F.desc("touch.impressionId"))
+    latest = F.last("touch", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    rows = touches.unionByName(credited).withColumn("latest", latest).where("kind = 1")
+    fits = F.unix_micros("latest.impressionTime") >= F.col("at") - period
+    return rows.select(
+        "clickId", F.col("ad").alias("clickAdId"), "clickTime",
+        F.when(fits, F.col("latest.impressionId")).alias("impressionId"),
+        F.when(fits, F.col("latest.impressionTime")).alias("impressionTime"),
+    )
+
+
+def last_touch_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid click credited to the latest impression of its ad in the 10 s
+    before it, for billing."""
+    return credit_last_touch(
+        stored_table(spark, tables_dir, "ad_impressions"), stored_table(spark, tables_dir, "ad_clicks")
+    )
+
+
+LAST_TOUCH_ATTRIBUTION_SQL = """
+WITH i AS (SELECT DISTINCT ON (impressionId) * FROM ad_impressions),
+c AS (SELECT DISTINCT ON (clickId) * FROM ad_clicks WHERE clickAdId > 0)
+SELECT c.clickId, c.clickAdId, c.clickTime, i.impressionId, i.impressionTime
+FROM c LEFT JOIN i
+  ON i.impressionAdId = c.clickAdId
+ AND c.clickTime >= i.impressionTime
+ AND c.clickTime <= i.impressionTime + INTERVAL 10 SECOND
+QUALIFY row_number() OVER (PARTITION BY c.clickId ORDER BY i.impressionTime DESC NULLS LAST, i.impressionId) = 1
+"""
+
+
 def attributed_clicks_per_ad_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Impressions and attributed clicks per ad in hourly windows of impression
     time.

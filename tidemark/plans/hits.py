@@ -32,7 +32,7 @@ from tidemark.functions.payload import decode_payload, json_fields
 from tidemark.functions.times import parse_event_time, utc_day
 from tidemark.operators.joins import interval_join
 from tidemark.operators.windows import windowed_count
-from tidemark.schemas import KAFKA_RECORDS, LANDED_HITS
+from tidemark.schemas import KAFKA_RECORDS, LANDED_HITS, PREFIX_LANDED_HITS
 from tidemark.session import duration_text, run_folder
 from tidemark.sources.files import read_output, stored_stream, stored_table
 from tidemark.streaming.runner import drain
@@ -80,8 +80,8 @@ FOLDER_BYTES = 80
 
 
 def landing_rows(records: DataFrame) -> DataFrame:
-    """``hittime, exact_zip, zip, day`` for each record: what the landing zone
-    stores. A zip that can't name a folder, empty or very long, is kept as
+    """``hittime, exact_zip, zip, day`` for each record, which is what the landing
+    zone stores, with the record's ``partition`` and ``offset``. A zip that can't name a folder, empty or very long, is kept as
     ``exact_zip`` in the folder of records without a zip."""
     fits = F.octet_length("zip").between(1, FOLDER_BYTES)
     return with_hit_fields(records, day=True).select(
@@ -89,6 +89,8 @@ def landing_rows(records: DataFrame) -> DataFrame:
         F.when(~fits, F.col("zip")).alias("exact_zip"),
         F.when(fits, F.col("zip")).alias("zip"),
         "day",
+        "partition",
+        "offset",
     )
 
 
@@ -146,10 +148,51 @@ def start_landing(
     """Land ``hittime`` under ``zip=.../day=...`` folders, exactly once per
     record. Returns the running query."""
     return to_parquet(
-        landing_rows(records), path, checkpoint, partition_by=["zip", "day"], trigger=trigger
+        landing_rows(records), path, checkpoint, partition_by=["zip", "day"], trigger=trigger,
+        spread_by=["partition", "offset"],
     )
 
 
+def start_prefix_landing(
+    records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, files_per_folder: int = 4
+) -> StreamingQuery:
+    """Land ``hittime`` and ``zip`` under ``zip_prefix=.../day=...`` folders, exactly once
+    per record. Returns the running query.
+
+    The prefix is the first digit in the zip, so a day has at most eleven folders
+    however dirty the zips are, and the files keep each zip as it came. A
+    micro-batch writes up to ``files_per_folder`` files to each.
+    """
+    prefix = F.nullif(F.regexp_extract("zip", "[0-9]", 0), F.lit(""))
+    rows = with_hit_fields(records, day=True).select(
+        "hittime", "zip", prefix.alias("zip_prefix"), "day", "partition", "offset"
+    )
+    return to_parquet(
+        rows, path, checkpoint, ["zip_prefix", "day"], files_per_folder, trigger,
+        spread_by=["partition", "offset"],
+    )
+
+
+def open_prefix_landing(spark: SparkSession, path: str, view: str = "landed_hits") -> DataFrame:
+    """An existing folder of ``start_prefix_landing``, also open to SQL as ``view``.
+    Only committed files are seen. A missing folder raises Spark's error with its path."""
+    landed = read_output(spark, path, PREFIX_LANDED_HITS)
+    landed.createOrReplaceTempView(view)
+    return landed
+
+
+def daily_hits(landed: DataFrame) -> DataFrame:
+    """Hits per day of a landing folder, with the number of distinct zips, and the zip
+    with most hits (the first in code point order among equals) and its hits."""
+    per_zip = landed.groupBy("day", "zip").agg(F.count(F.lit(1)).alias("n"))
+    # The smallest of (-hits, zip) has the most hits and then the first zip.
+    top = F.min(F.when(F.col("zip").isNotNull(), F.struct((-F.col("n")).alias("n"), "zip")))
+    return per_zip.groupBy("day").agg(
+        F.sum("n").alias("hits"), F.count("zip").alias("zips"), top.alias("top")
+    ).select("day", "hits", "zips", F.col("top.zip").alias("topZip"),
+             F.coalesce(-F.col("top.n"), F.lit(0)).alias("topZipHits"))
+
+
 def start_landing_with_quarantine(
     records: DataFrame,
     landing_path: str,
@@ -338,6 +381,36 @@ def landed_hits_one_partition(
     return hits_of_zip_day(spark, _landed(spark, tables_dir), zip_code, day)
 
 
+def hit_landing_by_zip_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every record's hittime and exact zip as Parquet partitioned by the
+    zip's first digit and day, and read the committed folder back."""
+    run = _run(spark, "hit_landing_by_zip_prefix")
+    drain(start_prefix_landing(hit_stream(spark, tables_dir), f"{run}/hits", f"{run}/checkpoint"))
+    return read_output(spark, f"{run}/hits", PREFIX_LANDED_HITS)
+
+
+def zip_counts_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final zip counts of ``start_zip_counts`` in each output mode, append under a
+    10 s lateness allowance. Shows that the modes agree on every final window."""
+    run = _run(spark, "zip_counts_by_mode")
+    runs = {
+        mode: start_zip_counts(hit_stream(spark, tables_dir), f"{run}/{mode}", f"{run}/checkpoint-{mode}",
+                               mode, "10 seconds" if mode == "append" else None)
+        for mode in ("update", "complete", "append")
+    }
+    for query in runs.values():
+        drain(query)
+    results = {
+        "update": read_latest(spark, f"{run}/update", ["window", "zip"]),
+        "complete": read_snapshot(spark, f"{run}/complete"),
+        "append": read_output(spark, f"{run}/append"),
+    }
+    update, complete, append = (
+        counts.select(F.lit(mode).alias("mode"), "window", "zip", "count") for mode, counts in results.items()
+    )
+    return update.unionByName(complete).unionByName(append)
+
+
 def hit_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose payload cannot give a zip or a day, with the first reason.
 
@@ -454,6 +527,23 @@ SELECT h AS hittime, {_ZIP_SQL} AS zip, {_hit_day_sql('h')} AS day
 FROM (SELECT *, {_HITTIME_SQL} AS h FROM hit_records WHERE topic = 'web_hits')
 """
 
+HIT_LANDING_BY_ZIP_PREFIX_SQL = f"""
+SELECT hittime, zip, nullif(regexp_extract(zip, '[0-9]'), '') AS zip_prefix, day FROM ({LANDED_HITS_SQL})
+"""
+
+DAILY_HITS_SQL = f"""
+SELECT day, sum(n)::BIGINT AS hits, count(zip) AS zips,
+       first(zip ORDER BY n DESC, zip) FILTER (WHERE zip IS NOT NULL) AS topZip,
+       coalesce(max(n) FILTER (WHERE zip IS NOT NULL), 0) AS topZipHits
+FROM (SELECT day, zip, count(*) AS n FROM ({LANDED_HITS_SQL}) GROUP BY ALL) GROUP BY day
+"""
+
+ZIP_COUNTS_BY_MODE_SQL = f"""
+SELECT 'update' AS mode, * FROM ({ZIP_HIT_WINDOW_COUNTS_SQL})
+UNION ALL SELECT 'complete', * FROM ({ZIP_HIT_WINDOW_COUNTS_SQL})
+UNION ALL SELECT 'append', * FROM ({ZIP_HIT_WINDOW_COUNTS_APPEND_SQL})
+"""
+
 LANDED_HITS_ONE_PARTITION_SQL = f"""
 SELECT * FROM ({LANDED_HITS_SQL}) WHERE zip = '04410' AND day = '2024-04-03'
 """

@@ -73,6 +73,15 @@ LANDED_HITS = StructType(
     ]
 )
 
+PREFIX_LANDED_HITS = StructType(
+    [
+        StructField("hittime", StringType()),
+        StructField("zip", StringType()),
+        StructField("zip_prefix", StringType()),
+        StructField("day", StringType()),
+    ]
+)
+
 WINDOW = StructType(
     [
         StructField("start", TimestampType()),

@@ -60,12 +60,15 @@ def _writer(df: DataFrame, checkpoint: str, mode: str, trigger: dict | None, nam
     return w
 
 
-def salted_layout(df: DataFrame, partition_by: Sequence[str], files_per_partition: int) -> DataFrame:
+def salted_layout(
+    df: DataFrame, partition_by: Sequence[str], files_per_partition: int, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Repartition so that each output folder gets at most ``files_per_partition``
     files per micro-batch, while a hot folder value is still split over that
-    many tasks instead of landing in one."""
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition))
-    return df.repartition(*[F.col(c) for c in partition_by], salt)
+    many tasks instead of landing in one. ``spread_by`` columns tell equal rows
+    apart and are dropped; without them equal rows stay together."""
+    salt = F.pmod(F.xxhash64(*(spread_by or df.columns)), F.lit(files_per_partition))
+    return df.repartition(*[F.col(c) for c in partition_by], salt).drop(*spread_by)
 
 
 def to_parquet(
@@ -76,16 +79,18 @@ def to_parquet(
     files_per_partition: int = 4,
     trigger: dict | None = None,
     name: str | None = None,
+    spread_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append a stream to a Parquet folder, exactly once per row.
 
     With ``partition_by`` the folder is laid out as ``col=value/...``, NULL
     values landing in the default partition folder, and rows are first
     redistributed so each folder receives a few files per micro-batch rather
-    than one per task.
+    than one per task. ``spread_by`` columns, such as an offset, deal a folder's
+    rows over its files and are not written.
     """
     if partition_by:
-        df = salted_layout(df, partition_by, files_per_partition)
+        df = salted_layout(df, partition_by, files_per_partition, spread_by)
     w = _writer(df, checkpoint, "append", trigger, name).format("parquet")
     if partition_by:
         w = w.partitionBy(*partition_by)
