@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import map_batches, text_column
+from tidemark.llm.batches import map_batches, stored, text_column
 from tidemark.llm.exact_dedup import normalised
 
 #: (host, path start, verdict). A rule holds for its host and all subdomains.
@@ -95,7 +95,7 @@ def word_chances(pages: DataFrame, least_share: float = 1e-5, known: Sequence[st
         return run
 
     counted = map_batches(pages.select(text_column("html").alias("html")), make, "word string, n long")
-    words = counted.where("NOT word RLIKE '^[0-9]'").groupBy("word").agg(F.sum("n").alias("n"))
+    words = stored(counted.where("NOT word RLIKE '^[0-9]'").groupBy("word").agg(F.sum("n").alias("n")), "page-words")
     total = words.agg(F.sum("n")).first()[0] or 1
     rows = words.where(F.col("n") >= least_share * total).collect()
     chances = {w: math.log(least_share) for w in known}
@@ -130,9 +130,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), unwanted: Sequence[
         return run
 
     counted = map_batches(urls.select("host", "path"), make_examples, "token string, bad boolean, n long")
-    by_class = counted.groupBy("token").agg(
+    by_class = stored(counted.groupBy("token").agg(
         F.coalesce(F.sum(F.when(F.col("bad"), F.col("n"))), F.lit(0)).alias("bad"),
-        F.coalesce(F.sum(F.when(~F.col("bad"), F.col("n"))), F.lit(0)).alias("good"))
+        F.coalesce(F.sum(F.when(~F.col("bad"), F.col("n"))), F.lit(0)).alias("good")), "url-words")
     size = by_class.where("token != ''").agg(F.sum("bad"), F.sum("good"), F.count("*")).first()
     bad, good, types = (x or 0 for x in size)
     rows = by_class.where((F.col("token") == "") | (F.col("bad") + F.col("good") >= least_share * (bad + good))).collect()
