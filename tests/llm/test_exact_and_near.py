@@ -119,7 +119,32 @@ def test_repeated_passages_of_several_lines_go(spark):
     assert found[0].text == rows[0][1] and not found[0].removed
     for i in range(1, 5):
         assert f"own {i} 0" in found[i].text and f"last {i}" in found[i].text
-        assert found[i].text.count("shared line") < 15  # what stands at the passage's ends may stay
+        assert "shared line" not in found[i].text
+
+
+def test_short_repeated_passages_go_whole(spark):
+    rng = random.Random(9)
+
+    def own():
+        return [f"own {rng.random()}" for _ in range(rng.randrange(1, 6))]
+
+    rows, rest = [], {}
+    for n in range(2, 9):
+        passage = [f"passage of {n}, line {i}" for i in range(n)]
+        for doc_id in (n, 100 + n, None):
+            before, after = own(), own()
+            rows.append((doc_id, "\n".join([*before, *passage, "", *after])))
+            rest[rows[-1][1]] = rows[-1][1] if doc_id == n else "\n".join([*before, *after])
+    rows.append((500, "passage of 2, line 0\nown"))  # a single line is no passage
+    rest[rows[-1][1]] = rows[-1][1]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.text) for r in found) == Counter((i, rest[t]) for i, t in rows)
+
+
+def test_every_two_repeated_lines_stay_once(spark):
+    rows = [(1, "a\nb"), (2, "a\nb\nc"), (3, "b\nc"), (4, "d\nd\nd\nd"), (5, "e\nf\ng\ne\nf")]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: "a\nb", 2: "b\nc", 3: "", 4: "d\nd\n", 5: "e\nf\ng\n"}
 
 
 def test_line_dedup_of_odd_texts(odd, no_documents):

@@ -1,9 +1,9 @@
 """Passages of several lines that repeat across the corpus.
 
-Each text is cut into chunks of lines where a rolling hash over the hashes of the
-last lines says so. A passage is therefore cut alike wherever it stands, however
-many lines come before it. Chunks of several lines that occur more than once are
-compared byte by byte, and all but one occurrence are removed.
+Every two neighbouring lines of a text are looked up in all others. Where runs of
+such pairs repeat, they add up to the whole passage, from its first line to its last,
+however long it is and whatever stands around it. Pairs are found by hash and then
+compared byte by byte.
 """
 
 from __future__ import annotations
@@ -21,86 +21,99 @@ def _hash(data: bytes) -> int:
     return int.from_bytes(blake2b(data, digest_size=8).digest(), "little", signed=True)
 
 
-def line_chunks(text: bytes, window: int, spread: int) -> list[tuple[int, int, int]]:
-    """Chunks of a text as start, end (in bytes) and number of lines.
-
-    A chunk ends where the rolling hash over the last ``window`` lines is a multiple
-    of ``spread`` and was none a line before. Only the lines around a place decide,
-    and every chunk but a text's first and last has two lines or more.
-    """
-    out, recent = [], [0] * window
-    start = at = lines = 0
-    before = False
+def text_lines(text: bytes) -> tuple[list[bytes], list[int]]:
+    """The lines of a text without white space at their ends, and where each starts,
+    with the text's length last. Blank lines belong to the line before them."""
+    lines, starts, at = [], [], 0
     for line in text.splitlines(keepends=True):
+        own = line.rstrip()
+        if own:
+            lines.append(own)
+            starts.append(at)
         at += len(line)
-        lines += 1
-        recent = [*recent[1:], _hash(line.rstrip())]
-        now = sum(h * 31**i for i, h in enumerate(recent)) // 64 % spread == 0
-        if now and not before:
-            out.append((start, at, lines))
-            start, lines = at, 0
-        before = now
-    if lines:
-        out.append((start, at, lines))
-    return out
-
-
-def drop_repeated_lines(
-    documents: DataFrame, window: int = 2, spread: int = 2, least: int = 2
-) -> DataFrame:
-    """One row per row of ``documents``: ``doc_id``, ``text`` without repeated chunks,
-    ``n_chunks``, and ``removed``, the spans that were cut out (in bytes of UTF-8,
-    end exclusive).
-
-    Only chunks of ``least`` or more lines are removed. One occurrence stays: the
-    first in the document with the smallest ``doc_id``. Rows that repeat both id and
-    text are treated alike. Rows with a NULL id keep what only other documents
-    repeat. NULL texts are returned as empty ones.
+    return lines, [*starts, at]
+
+
+def _pair(lines: list[bytes], i: int) -> bytes:
+    return lines[i] + b"\n" + lines[i + 1]
+
+
+def drop_repeated_lines(documents: DataFrame) -> DataFrame:
+    """One row per row of ``documents``: ``doc_id``, ``text`` without repeated passages,
+    ``n_lines`` (lines that aren't blank), and ``removed``, the spans that were cut out
+    (in bytes of UTF-8, end exclusive).
+
+    A passage has two lines or more. Of every two neighbouring lines that repeat,
+    one occurrence stays whole: the first in the document with the smallest ``doc_id``,
+    where NULL counts as larger than all others. Lines that belong to no such
+    occurrence go. Rows that repeat both id and text are treated alike. NULL texts
+    are returned as empty ones.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
-    rows = documents.select("doc_id", text_column().alias("text")).withColumn("text_key", F.xxhash64("text"))
+    text = text_column()
+    # The order of keys decides which document keeps a passage.
+    rows = documents.select(
+        F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(text).alias("text_key")).alias("key"),
+        text.alias("text"))
+    key = f"struct<no_id:boolean,doc_id:{kind},text_key:bigint>"
+
+    def post():
+        def run(batch: pa.RecordBatch) -> dict:
+            of, at, digests = [], [], []
+            for i, text in enumerate(batch["text"].to_pylist()):
+                lines, _ = text_lines(text)
+                for j in range(len(lines) - 1):
+                    of.append(i)
+                    at.append(j)
+                    digests.append(_hash(_pair(lines, j)))
+            return {"key": batch["key"].take(pa.array(of, pa.int64())), "at": at, "digest": digests}
+        return run
+
+    pairs = map_batches(rows, post, f"key {key}, at int, digest long")
+    often = pairs.groupBy("digest").count().where("count > 1").select("digest")
+    places = pairs.join(often, "digest").groupBy("key").agg(F.collect_set("at").alias("places"))
 
-    def cut():
+    def read():
         def run(batch: pa.RecordBatch) -> dict:
-            texts, of, found = batch["text"].to_pylist(), [], []
-            for i, text in enumerate(texts):
-                for start, end, lines in line_chunks(text, window, spread):
-                    if lines >= least:
-                        of.append(i)
-                        found.append((start, end, text[start:end].rstrip()))
-            starts, ends, chunks = zip(*found) if found else ((), (), ())
-            of = pa.array(of, pa.int64())
-            return {"doc_id": batch["doc_id"].take(of), "text_key": batch["text_key"].take(of),
-                    "start": starts, "end": ends, "digest": [_hash(c) for c in chunks], "chunk": chunks}
+            of, at, found = [], [], []
+            for i, (text, places) in enumerate(zip(batch["text"].to_pylist(), batch["places"].to_pylist())):
+                lines, _ = text_lines(text)
+                for j in places:
+                    of.append(i)
+                    at.append(j)
+                    found.append(_pair(lines, j))
+            return {"key": batch["key"].take(pa.array(of, pa.int64())), "at": at,
+                    "digest": [_hash(p) for p in found], "pair": found}
         return run
 
-    chunks = map_batches(rows, cut, f"doc_id {kind}, text_key long, start int, end int, digest long, chunk binary")
-    check = F.xxhash64("chunk").alias("check")
-    repeated = (chunks.groupBy("digest", "chunk").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
-                .where("n > 1").select("digest", check, "first_id"))
-    removed = (
-        chunks.select("doc_id", "text_key", "start", "end", "digest", check)
-        .join(repeated, ["digest", "check"]).where("doc_id != first_id")
-        .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("removed"))
+    met = map_batches(rows.join(places, "key"), read, f"key {key}, at int, digest long, pair binary")
+    check, place = F.xxhash64("pair").alias("check"), F.struct("key", "at")
+    repeated = (met.groupBy("digest", "pair").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                .where("n > 1").select("digest", check, "first"))
+    marked = (
+        met.select("key", "at", "digest", check).join(repeated, ["digest", "check"])
+        .groupBy("key").agg(F.collect_set(F.struct("at", (place == F.col("first")).alias("stays"))).alias("pairs"))
     )
 
     def remove():
         def run(batch: pa.RecordBatch) -> dict:
-            out: dict[str, list] = {"text": [], "n_chunks": [], "removed": []}
-            for text, spans in zip(batch["text"].to_pylist(), batch["removed"].to_pylist()):
-                gone, seen, kept, cuts = {s["start"] for s in spans or ()}, set(), [], []
-                chunks = line_chunks(text, window, spread)
-                for start, end, lines in chunks:
-                    chunk = text[start:end].rstrip()
-                    if lines >= least and (start in gone or chunk in seen):
-                        cuts.append({"start": start, "end": end})
+            out: dict[str, list] = {"text": [], "n_lines": [], "removed": []}
+            for text, pairs in zip(batch["text"].to_pylist(), batch["pairs"].to_pylist()):
+                lines, starts = text_lines(text)
+                gone = {i for p in pairs or () if not p["stays"] for i in (p["at"], p["at"] + 1)}
+                gone -= {i for p in pairs or () if p["stays"] for i in (p["at"], p["at"] + 1)}
+                cuts: list[dict[str, int]] = []
+                for i in sorted(gone):
+                    if cuts and cuts[-1]["end"] == starts[i]:
+                        cuts[-1]["end"] = starts[i + 1]
                     else:
-                        kept.append(text[start:end])
-                    seen.add(chunk)
-                for name, value in (("text", b"".join(kept).decode()), ("n_chunks", len(chunks)), ("removed", cuts)):
+                        cuts.append({"start": starts[i], "end": starts[i + 1]})
+                edges = [0, *(e for c in cuts for e in (c["start"], c["end"])), len(text)]
+                kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                for name, value in (("text", kept.decode()), ("n_lines", len(lines)), ("removed", cuts)):
                     out[name].append(value)
             return {"doc_id": batch["doc_id"], **out}
         return run
 
-    return map_batches(rows.join(removed, ["doc_id", "text_key"], "left").select("doc_id", "text", "removed"), remove,
-                       f"doc_id {kind}, text string, n_chunks int, removed array<struct<start:int,end:int>>")
+    return map_batches(rows.join(marked, "key", "left").select("key.doc_id", "text", "pairs"), remove,
+                       f"doc_id {kind}, text string, n_lines int, removed array<struct<start:int,end:int>>")
