@@ -104,6 +104,20 @@ def test_near_duplicates_of_odd_texts(odd, no_documents):
     assert near_dedup.near_duplicates(no_documents).count() == 0
 
 
+def test_near_duplicates_without_ids_or_with_repeated_ones(spark):
+    rng = random.Random(10)
+    one, two, three, four = (" ".join(f"v{rng.randrange(900)}" for _ in range(120)) for _ in range(4))
+    rows = [(None, one), (None, edited(one, rng, 1)), (None, two), (None, two), (None, ""), (None, ""),
+            (7, three), (7, four), (8, edited(four, rng, 1))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_dedup.near_duplicates(frame).collect()
+    assert Counter((r.doc_id, r.component_id, r.kept) for r in found) == Counter({
+        (None, None, True): 4, (None, None, False): 2, (7, 7, True): 2, (8, 7, False): 1})
+    kept = Counter(r.text for r in near_dedup.drop_near_duplicates(frame).collect())
+    assert kept[one] + kept[rows[1][1]] == 1
+    assert (kept[two], kept[""], kept[three], kept[four]) == (1, 2, 1, 1) and kept.total() == 6
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(str(i).encode(), str(i + 1).encode()) for i in range(100, 160)] + [(b"900", b"901"), (b"901", b"900")]
     found = {bytes(r.node): bytes(r.component)

@@ -243,53 +243,56 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
 
     Documents are linked if the shingles they share are at least ``percent`` percent
     (80 or more) of those that either has. ``component_id`` is the smallest ``doc_id``
-    reachable over links, and one row with it is kept. Texts that are NULL, empty or
-    white space have no shingles and are linked with nothing. NULL ids count as
-    larger than all others.
+    reachable over links, and of each group of linked texts one row with it is kept.
+    Texts that are NULL, empty or white space have no shingles and are linked with
+    nothing. NULL ids count as larger than all others. Rows are told apart by their
+    texts, so that different ones under one id, or without one, are all compared.
     """
     rows = documents.select("doc_id", text_column().alias("text"), _text_key())
-    signed = stored(_signed(rows), "signatures")
+    signed = stored(_signed(rows).withColumn("row", F.monotonically_increasing_id()), "signatures")
     classes = signed.where("node IS NOT NULL").dropDuplicates(["node"]).select("node", "signature")
     classes = stored(classes, "classes")
     frequent = _frequent_values(classes, classes.count())
     clusters = connected_components(stored(_links(_postings(classes, frequent), "list", _candidates), "candidates"))
 
-    # The full sets of clustered classes, each taken from one of its documents.
-    members = (signed.where("node IS NOT NULL").groupBy("node")
-               .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")).join(clusters, "node"))
-    sizes = members.groupBy("component").agg(F.ceil(F.sum("n") / SHINGLES).alias("blocks"))
-    chosen = members.join(sizes, "component").select("doc_id", "node", F.xxhash64("component").alias("cluster"), "blocks")
+    # Each class with its first row, which also lends it the text for its full set.
+    first = signed.where("node IS NOT NULL").groupBy("node").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", "n_shingles", "row", "text_key")).alias("first"))
+    members = first.join(clusters, "node")
+    sizes = members.groupBy("component").agg(F.ceil(F.sum("first.n_shingles") / SHINGLES).alias("blocks"))
+    chosen = members.join(sizes, "component").select(
+        F.col("first.doc_id").alias("id"), F.col("first.text_key").alias("key"), "node",
+        F.xxhash64("component").alias("cluster"), "blocks")
 
     def make():
+        done: set[bytes] = set()  # rows that repeat id and text come together
+
         def run(batch: pa.RecordBatch) -> dict:
-            sets = shingle_sets(batch["text"].to_pylist())
             nodes = batch["node"].to_pylist()
-            right = np.array([i for i, s in enumerate(sets) if _digest(s) == nodes[i]], int)
-            own = np.array([int.from_bytes(nodes[i][:8], "little") for i in right], np.uint64)
-            lists, at = _dealt(batch["cluster"].to_numpy().astype(np.uint64)[right], own,
-                               batch["blocks"].to_numpy()[right], right)
+            new = [i for i, node in enumerate(nodes) if node not in done and not done.add(node)]
+            batch, nodes = batch.take(pa.array(new, pa.int64())), [nodes[i] for i in new]
+            sets = shingle_sets(batch["text"].to_pylist())
+            own = np.array([int.from_bytes(node[:8], "little") for node in nodes], np.uint64)
+            lists, at = _dealt(batch["cluster"].to_numpy().astype(np.uint64), own,
+                               batch["blocks"].to_numpy(), np.arange(len(sets)))
             return {"cluster": lists.astype(np.int64), "node": batch["node"].take(pa.array(at)),
                     "shingles": [sets[i].tobytes() for i in at]}
         return run
 
-    sets = map_batches(rows.join(chosen, "doc_id").select("text", "node", "cluster", "blocks"), make,
+    same_row = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
+    sets = map_batches(rows.join(chosen, same_row).select("text", "node", "cluster", "blocks"), make,
                        "cluster long, node binary, shingles binary")
     groups = connected_components(stored(_links(sets, "cluster", _confirmed(percent)), "links"))
 
-    first = signed.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     linked = first.join(groups, "node")
-    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    reached = linked.join(smallest, "component").select("node", "component_id")
-    of_class = first.join(reached, "node", "left").select(
-        "node", F.coalesce("component_id", "first_id").alias("component_id"))
-    same = Window.partitionBy("doc_id", "component_id").orderBy("n_shingles", "node")
+    smallest = linked.groupBy("component").agg(F.min("first").alias("smallest"))
+    reached = linked.join(smallest, "component").select("node", "smallest")
+    of_class = first.join(reached, "node", "left").select("node", F.coalesce("smallest", "first").alias("first"))
     return (
-        signed.select("doc_id", "n_shingles", "node", "text_key").join(of_class, "node", "left")
-        .withColumn("component_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
-        .withColumn("nth", F.row_number().over(same))
-        .select("doc_id", "n_shingles", "component_id",
-                (F.col("node").isNull() | F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("nth") == 1))
-                .alias("kept"), "text_key")
+        signed.select("doc_id", "n_shingles", "node", "text_key", "row").join(of_class, "node", "left")
+        .select("doc_id", "n_shingles",
+                F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+                (F.col("node").isNull() | (F.col("row") == F.col("first.row"))).alias("kept"), "text_key")
     )
 
 
@@ -298,7 +301,10 @@ def drop_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     near duplicates is kept; all columns stay."""
     names = [F.col(f"`{c}`") for c in documents.columns]
     rows = documents.select(F.struct(*names).alias("row"), F.col("doc_id").alias("id"), _text_key())
-    kept = near_duplicates(documents, percent).where("kept").select("doc_id", F.col("text_key").alias("key"))
-    same = Window.partitionBy("id", "text_key").orderBy("id")
-    found = rows.join(kept, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("text_key") == F.col("key")), "left_semi")
+    kept = (near_duplicates(documents, percent).where("kept")
+            .select("doc_id", F.col("text_key").alias("key"), (F.col("n_shingles") == 0).alias("empty")).distinct())
+    found = rows.join(kept, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("text_key") == F.col("key")))
+    # Of rows that repeat id and text one stays, but all that have no shingles.
+    found = found.withColumn("own", F.when(F.col("empty"), F.monotonically_increasing_id()))
+    same = Window.partitionBy("id", "text_key", "own").orderBy("id")
     return found.withColumn("nth", F.row_number().over(same)).where("nth = 1").select("row.*")
