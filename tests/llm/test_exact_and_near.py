@@ -5,6 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm import exact_dedup, line_dedup, near_dedup
 from tidemark.llm.components import connected_components
 
@@ -118,6 +119,13 @@ def test_near_duplicates_without_ids_or_with_repeated_ones(spark):
     assert (kept[two], kept[""], kept[three], kept[four]) == (1, 2, 1, 1) and kept.total() == 6
 
 
+def test_pipeline_drops_near_copies_from_80_percent_on(spark):
+    words = [f"v{i}" for i in range(100)]
+    copy = [*words[:30], "other", *words[31:60], "other", *words[61:]]  # shares 86 of 106 shingles
+    frame = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.without_near_copies(spark, frame, "").collect()] == [1]
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(str(i).encode(), str(i + 1).encode()) for i in range(100, 160)] + [(b"900", b"901"), (b"901", b"900")]
     found = {bytes(r.node): bytes(r.component)

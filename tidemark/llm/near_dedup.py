@@ -28,7 +28,8 @@ from tidemark.llm.components import connected_components
 from tidemark.llm.words import mix, runs_of, starts_of, word_hashes
 
 #: Words in a shingle. Pairs with a similarity of 0.85 agree in fewer than
-#: MATCHES coordinates about once in two million times.
+#: MATCHES coordinates about once in two million times, those of 0.8 three times in
+#: 100,000.
 SHINGLE, COORDINATES, MATCHES = 5, 32, 16
 #: Classes compared in one task, and shingles of classes confirmed in one task.
 TOGETHER, SHINGLES = 2000, 4_000_000
