@@ -217,6 +217,17 @@ def test_url_verdicts(spark, tables_dir):
     assert url_filter.judge_urls(made.where("false")).count() == 0
 
 
+def test_rare_words_count_in_url_verdicts(spark):
+    # Made-up pages: some words are on one page only.
+    rows = [(i, f"https://{name}.example.com/{path}", f"<p>{text} page page of</p>") for i, (name, path, text) in enumerate([
+        ("freebets", "win", "free bets"), ("freepills", "winbig", "pills win big"), ("news", "ofpage", "news"),
+        ("bigwin", "free", "win"), ("pagenews", "news/page", "example"), ("freebets", "win", "com")] * 2)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    one, other = ({r.page_id: r.block_odds for r in url_filter.judge_urls(pages, least_share=share).collect()}
+                  for share in (1e-9, 0.2))
+    assert one == pytest.approx(other) and len(one) == len(rows) and one[1] > 0 > one[4]
+
+
 def test_names_split_into_words():
     split = url_filter.Splitter({"free": -3.0, "bets": -5.0, "be": -3.0, "freeb": -9.0})
     assert split.words("freebets") == ("free", "bets")

@@ -12,10 +12,12 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import lru_cache
+from types import MappingProxyType
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from tidemark.llm.exact_dedup import normalised
 Rule = tuple[str, str, str]
 #: Words that mark a host as one to block, to learn from.
 UNWANTED = ("adult", "ads", "bets", "casino", "pills", "spam")
+#: Share of the text that such a word is taken to have if no page has it.
+KNOWN_SHARE = 1e-5
 
 _LETTERS = re.compile(r"[^\W\d_]+|\d+")
 _TAG = re.compile(r"<[^<>]*>")
@@ -50,19 +54,21 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> tuple[Co
 
 class Splitter:
     """Splits names into words by the words' log probabilities. A stretch that
-    is no word costs as much as a rare word for each of its letters."""
+    is no word costs as much as a rare word for each of its letters. ``least`` is
+    the log probability of the rarest word, if ``chances`` doesn't have it."""
 
-    def __init__(self, chances: dict[str, float], longest: int = 24) -> None:
+    def __init__(self, chances: dict[str, float], longest: int = 24, least: float | None = None) -> None:
         self.chances, self.longest = chances, longest
-        self.unknown = min(chances.values(), default=-10.0) - 2.0
-        self.words = lru_cache(100_000)(self._words)
+        self.unknown = (min(chances.values(), default=-10.0) if least is None else least) - 2.0
+        self.words = lru_cache(100_000)(self.words_with)
 
-    def _words(self, name: str) -> tuple[str, ...]:
+    def words_with(self, name: str, more: Mapping[str, float] = MappingProxyType({})) -> tuple[str, ...]:
+        """The words of a name, some of whose chances are in ``more``."""
         best, cut = [0.0], [0]
         for end in range(1, len(name) + 1):
             options = [(best[end - 1] + self.unknown, end - 1)]
             for start in range(max(0, end - self.longest), end):
-                chance = self.chances.get(name[start:end])
+                chance = self.chances.get(name[start:end], more.get(name[start:end]))
                 if chance is not None:
                     options.append((best[start] + chance, start))
             score, start = max(options)
@@ -74,18 +80,24 @@ class Splitter:
             end = cut[end]
         return tuple(out[::-1])
 
-    def tokens(self, host: str, path: str) -> list[str]:
-        """Words of host and path, told apart; numbers count as one word."""
-        return [f"{side}:{'0' if part.isdigit() else word}"
-                for side, text in (("h", host), ("p", path.lower()))
-                for part in _LETTERS.findall(text)
-                for word in (("0",) if part.isdigit() else self.words(part))]
+    def unlisted(self, name: str) -> set[str]:
+        """Parts of a name that may be words, but have no chance here."""
+        parts = {name[i:j] for i in range(len(name)) for j in range(i + 1, min(len(name), i + self.longest) + 1)}
+        return parts - self.chances.keys()
 
+    def tokens(self, host: str, path: str, split: Mapping[str, Sequence[str]] = MappingProxyType({})) -> list[str]:
+        """Words of host and path, told apart; numbers count as one word. ``split``
+        has the words of names that are split already."""
+        return [f"{side}:{word}" for side, text in (("h", host), ("p", path.lower())) for part in _LETTERS.findall(text)
+                for word in (("0",) if part.isdigit() else split.get(part) or self.words(part))]
 
-def word_chances(pages: DataFrame, least_share: float = 1e-5, known: Sequence[str] = UNWANTED) -> dict[str, float]:
-    """Log probability of each word of the pages' text that makes up at least
-    ``least_share`` of it, so of at most ``1 / least_share`` words. ``known`` words
-    are always there."""
+
+def _names(host: str, path: str) -> set[str]:
+    return {part for part in _LETTERS.findall(f"{host} {path.lower()}") if not part.isdigit()}
+
+
+def page_words(pages: DataFrame) -> DataFrame:
+    """``word`` and ``n``, how often the pages' text has it."""
     def make():
         def run(batch: pa.RecordBatch) -> dict:
             counts: Counter[str] = Counter()
@@ -95,11 +107,59 @@ def word_chances(pages: DataFrame, least_share: float = 1e-5, known: Sequence[st
         return run
 
     counted = map_batches(pages.select(text_column("html").alias("html")), make, "word string, n long")
-    words = stored(counted.where("NOT word RLIKE '^[0-9]'").groupBy("word").agg(F.sum("n").alias("n")), "page-words")
-    total = words.agg(F.sum("n")).first()[0] or 1
-    rows = words.where(F.col("n") >= least_share * total).collect()
-    chances = {w: math.log(least_share) for w in known}
-    return chances | {r.word: math.log(r.n / total) for r in rows}
+    return stored(counted.where("NOT word RLIKE '^[0-9]'").groupBy("word").agg(F.sum("n").alias("n")), "page-words")
+
+
+def _split_urls(urls: DataFrame, words: DataFrame, known: Sequence[str], least_share: float) -> tuple[DataFrame, Broadcast]:
+    """``urls`` with ``split``, the words of those names that rare words split in
+    another way, and a splitter's arguments. These have words that make up at least
+    ``least_share`` of the text, so at most ``1 / least_share``, and ``known`` ones."""
+    total, fewest = words.agg(F.sum("n"), F.min("n")).first()
+    total, fewest = total or 1, fewest or 1
+    often = (F.col("n") >= least_share * total) | F.col("word").isin(list(known))
+    chances = dict.fromkeys(known, math.log(KNOWN_SHARE)) | {
+        r.word: math.log(r.n / total) for r in words.where(often).collect()}
+    least = min([math.log(fewest / total), *chances.values()])
+    shared = urls.sparkSession.sparkContext.broadcast({"chances": chances, "least": least})
+
+    def name():
+        def run(batch: pa.RecordBatch) -> dict:
+            found = [(h, p, n) for h, p in zip(batch["host"].to_pylist(), batch["path"].to_pylist()) for n in _names(h, p)]
+            return dict(zip(("host", "path", "name"), zip(*found) if found else ((), (), ())))
+        return run
+
+    def look_up():
+        splitter = Splitter(**shared.value)
+
+        def run(batch: pa.RecordBatch) -> dict:
+            found = [(n, w) for n in batch["name"].to_pylist() for w in splitter.unlisted(n)]
+            return dict(zip(("name", "word"), zip(*found) if found else ((), ())))
+        return run
+
+    def split():
+        splitter = Splitter(**shared.value)
+
+        def run(batch: pa.RecordBatch) -> dict:
+            found = []
+            for name, rare in zip(batch["name"].to_pylist(), batch["rare"].to_pylist()):
+                own = splitter.words_with(name, {r["word"]: math.log(r["n"] / total) for r in rare})
+                if own != splitter.words(name):
+                    found.append((name, own))
+            return dict(zip(("name", "words"), zip(*found) if found else ((), ())))
+        return run
+
+    names = map_batches(urls.select("host", "path").distinct(), name, "host string, path string, name string")
+    rare = (map_batches(names.select("name").distinct(), look_up, "name string, word string")
+            .join(words.where(~often), "word").groupBy("name").agg(F.collect_list(F.struct("word", "n")).alias("rare")))
+    changed = map_batches(rare, split, "name string, words array<string>")
+    of_url = names.join(changed, "name").groupBy("host", "path").agg(
+        F.collect_list(F.struct("name", "words")).alias("split"))
+    return stored(urls.join(of_url, ["host", "path"], "left"), "urls"), shared
+
+
+def _tokens(splitter: Splitter, batch: pa.RecordBatch) -> list[list[str]]:
+    return [splitter.tokens(host, path, {s["name"]: s["words"] for s in split or ()})
+            for host, path, split in zip(*(batch[c].to_pylist() for c in ("host", "path", "split")))]
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), unwanted: Sequence[str] = UNWANTED,
@@ -110,32 +170,34 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), unwanted: Sequence[
 
     Rules come before the model. A NULL URL, or one without ``://``, has an empty
     host and path, which the model judges by the shares of its classes alone. If
-    no host has an unwanted word, the model allows everything.
+    no host has an unwanted word, the model allows everything. Words that make up
+    less than ``least_share`` of all are looked up by joins instead of in memory, which
+    changes no result.
     """
-    splitter = pages.sparkSession.sparkContext.broadcast(word_chances(pages, least_share, unwanted))
     host, path = host_and_path(F.col("url"))
-    urls = pages.select("page_id", host.alias("host"), path.alias("path"))
+    urls, splitter = _split_urls(pages.select("page_id", host.alias("host"), path.alias("path")),
+                                 page_words(pages), unwanted, least_share)
     marks = {f"h:{w}" for w in unwanted}
 
     def make_examples():
-        split = Splitter(splitter.value)
+        split = Splitter(**splitter.value)
 
         def run(batch: pa.RecordBatch) -> dict:
             counts: Counter[tuple[str, bool]] = Counter()
-            for host, path in zip(batch["host"].to_pylist(), batch["path"].to_pylist()):
-                tokens = split.tokens(host, path)
+            for tokens in _tokens(split, batch):
                 bad = not marks.isdisjoint(tokens)
                 counts.update((t, bad) for t in [*tokens, ""])  # "" counts the pages
             return {"token": [t for t, _ in counts], "bad": [b for _, b in counts], "n": list(counts.values())}
         return run
 
-    counted = map_batches(urls.select("host", "path"), make_examples, "token string, bad boolean, n long")
+    counted = map_batches(urls.select("host", "path", "split"), make_examples, "token string, bad boolean, n long")
     by_class = stored(counted.groupBy("token").agg(
         F.coalesce(F.sum(F.when(F.col("bad"), F.col("n"))), F.lit(0)).alias("bad"),
         F.coalesce(F.sum(F.when(~F.col("bad"), F.col("n"))), F.lit(0)).alias("good")), "url-words")
     size = by_class.where("token != ''").agg(F.sum("bad"), F.sum("good"), F.count("*")).first()
     bad, good, types = (x or 0 for x in size)
-    rows = by_class.where((F.col("token") == "") | (F.col("bad") + F.col("good") >= least_share * (bad + good))).collect()
+    often = (F.col("token") == "") | (F.col("bad") + F.col("good") >= least_share * (bad + good))
+    rows = by_class.where(often).collect()
     odds = {r.token: math.log((r.bad + 0.5) / (bad + 0.5 * types)) - math.log((r.good + 0.5) / (good + 0.5 * types))
             for r in rows if r.token}
     pages_by = next(((r.bad, r.good) for r in rows if not r.token), (0, 0))
@@ -143,16 +205,25 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), unwanted: Sequence[
     weights = pages.sparkSession.sparkContext.broadcast(odds)
 
     def make():
-        split, get = Splitter(splitter.value), weights.value.get
+        split, known = Splitter(**splitter.value), weights.value
 
         def run(batch: pa.RecordBatch) -> dict:
-            hosts, paths = batch["host"].to_pylist(), batch["path"].to_pylist()
+            tokens = _tokens(split, batch)
             return {**{c: batch[c] for c in ("page_id", "host", "path")},
-                    "block_odds": [get("") + sum(get(t, 0.0) for t in split.tokens(h, p)) for h, p in zip(hosts, paths)]}
+                    "odds": [known[""] + sum(known.get(t, 0.0) for t in own) for own in tokens],
+                    "rare": [[t for t in own if t not in known] for own in tokens]}
         return run
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    scored = map_batches(urls, make, f"page_id {kind}, host string, path string, block_odds double")
+    scored = stored(map_batches(urls, make, f"page_id {kind}, host string, path string, odds double, rare array<string>"),
+                    "url-odds")
+    log_odds = (F.log((F.col("bad") + 0.5) / (bad + 0.5 * types)) - F.log((F.col("good") + 0.5) / (good + 0.5 * types)))
+    rest = (scored.where(F.size("rare") > 0).dropDuplicates(["host", "path"])
+            .select("host", "path", F.explode("rare").alias("token"))
+            .join(by_class.where(~often).select("token", log_odds.alias("more")), "token")
+            .groupBy("host", "path").agg(F.sum("more").alias("more")))
+    scored = scored.join(rest, ["host", "path"], "left").withColumn(
+        "block_odds", F.col("odds") + F.coalesce("more", F.lit(0.0)))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     model = F.when(F.col("block_odds") > 0, "block").otherwise("allow")
     return scored.select("page_id", "host", "path", rule.alias("rule"),
