@@ -232,3 +232,22 @@ def test_names_split_into_words():
     split = url_filter.Splitter({"free": -3.0, "bets": -5.0, "be": -3.0, "freeb": -9.0})
     assert split.words("freebets") == ("free", "bets")
     assert split.words("bexx") == ("be", "x", "x")
+
+
+def test_clean_documents_stay_when_few_labelled_rows_are_fitted_on(spark, tables_dir):
+    """Made-up documents: clean ones hold rare words of their own, toxic ones are
+    copied often, and far more rows are labelled than the sample takes."""
+    rng = random.Random(5)
+    common = ["".join(rng.choice("aeioustrn") for _ in range(rng.randrange(2, 7))) for _ in range(400)]
+    rows = []
+    for i in range(3000):
+        words = [rng.choice(common) for _ in range(60)] + [f"rare{rng.randrange(3000)}"]
+        if i % 10 == 0:
+            words[rng.randrange(60)] = rng.choice(["badword", "worseword"])
+        rng.shuffle(words)
+        rows += [(len(rows) + k, " ".join(words), int(i % 10 == 0)) for k in range(9 if i % 100 == 0 else 1)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.fit_toxicity(frame.drop("label"), frame.drop("text"), toxic_rows=40, clean_rows=80)
+    found = {r.label: r.right for r in toxicity.score_toxicity(frame, model).join(frame, "doc_id")
+             .groupBy("label").agg(F.avg((F.col("predicted") == F.col("label")).cast("int")).alias("right")).collect()}
+    assert found[0] > 0.95 and found[1] > 0.95

@@ -12,9 +12,11 @@ where a toxic document has a spelling that clean documents hardly have.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -62,16 +64,24 @@ class ToxicityModel:
     chain: np.ndarray
     document: np.ndarray
 
-    def gap(self, words: int) -> np.ndarray:
+    def gap(self, words: int) -> list[list[float]]:
         """Summed potentials over a step across words without evidence."""
-        roots, vectors = self._roots
-        powers = np.power(roots / roots.max(), words)
-        return (vectors * powers) @ np.linalg.inv(vectors)
-
-    @property
-    def _roots(self) -> tuple[np.ndarray, np.ndarray]:
+        known = self._gaps.get(words)
+        if known is None:
+            roots, vectors, inverse = self._roots
+            known = ((vectors * np.power(roots / roots.max(), words)) @ inverse).tolist()
+            if words <= 10_000:
+                self._gaps[words] = known
+        return known
+
+    @cached_property
+    def _gaps(self) -> dict[int, list[list[float]]]:
+        return {}
+
+    @cached_property
+    def _roots(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         roots, vectors = np.linalg.eig(np.exp(self.chain))
-        return roots.real, vectors.real
+        return roots.real, vectors.real, np.linalg.inv(vectors.real)
 
     def marginals(self, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of words with evidence, and their toxic probabilities.
@@ -80,7 +90,7 @@ class ToxicityModel:
         if not len(at):
             return at, np.zeros(0)
         gaps = np.diff(np.concatenate(([-1], at, [len(evidence) - 1])))
-        steps = {n: self.gap(int(n)).tolist() for n in np.unique(gaps)}
+        steps = {n: self.gap(n) for n in set(gaps.tolist())}
         gains = np.exp(np.clip(evidence[at], -30, 30)).tolist()
         forward, a, b = [], 1.0, 0.0
         for n, gain in zip(gaps.tolist(), gains):
@@ -117,20 +127,75 @@ def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float)
     return w
 
 
-def telling_spellings(toxic: list[list[str]], clean: list[list[str]]) -> list[str]:
-    """Spellings at least ten times as frequent in toxic documents as in clean
-    ones, even when their count in toxic ones is high by two deviations."""
-    def per_document(texts: list[list[str]], only: Counter | None = None) -> Counter:
-        found: Counter = Counter()
-        for words in texts:
-            own = {s for w in set(words) for s in spellings(w)}
-            found.update(own if only is None else own & only.keys())
-        return found
+def spelling_counts(texts: Iterable[list[str]], only: set[str] | None = None) -> Counter:
+    """How many texts have each spelling, of ``only`` these if given."""
+    found: Counter = Counter()
+    known: dict[str, tuple[str, ...]] = {}
+    for words in texts:
+        own: set[str] = set()
+        for word in set(words):
+            mine = known.get(word)
+            if mine is None:
+                mine = tuple(s for s in spellings(word) if only is None or s in only)
+                if len(known) >= REMEMBERED:
+                    known.clear()
+                known[word] = mine
+            own.update(mine)
+        found.update(own)
+    return found
+
+
+def telling_spellings(
+    toxic: Counter, clean: Counter, toxic_documents: int, clean_documents: int, surprise: float
+) -> list[str]:
+    """Spellings counted at least ten times as often in toxic documents as in clean
+    ones, for their numbers, and so often that chance is less likely than
+    ``exp(-surprise)``."""
+    share = toxic_documents / max(1, toxic_documents + clean_documents)
+    telling = []
+    for spelling, a in toxic.items():
+        b = clean[spelling]
+        if a < 3 or a * clean_documents < 10 * b * toxic_documents:
+            continue
+        own = a / (a + b)
+        gain = a * math.log(own / share) + (b * math.log((1 - own) / (1 - share)) if b else 0.0)
+        if gain >= surprise:
+            telling.append(spelling)
+    return sorted(telling)
+
+
+def _places_everywhere(texts: DataFrame, candidates: set[str]) -> dict[bool, Counter]:
+    """After how many different words each candidate stands in the toxic and in the
+    clean documents of a whole table (``text``, ``label``). A word that only copies
+    of one document have stands after one word, however many copies there are."""
+    shared = texts.sparkSession.sparkContext.broadcast(candidates)
 
-    there = Counter({s: n for s, n in per_document(toxic).items() if n >= 3})
-    others = per_document(clean, there)
-    fair = 10 * len(toxic) / max(1, len(clean))
-    return sorted(s for s, n in there.items() if n - 2 * n**0.5 / 2 >= fair * (others[s] + 0.25))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, tuple[str, ...]] = {}
+        for batch in batches:
+            found = set()
+            for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
+                before = ""
+                for word in text.decode().lower().split():
+                    mine = known.get(word)
+                    if mine is None:
+                        mine = tuple(s for s in spellings(word) if s in shared.value)
+                        if len(known) >= REMEMBERED:
+                            known.clear()
+                        known[word] = mine
+                    for spelling in mine:
+                        found.add((spelling, label, before))
+                    before = word
+            columns = list(zip(*found)) or [(), (), ()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.bool_(), pa.string()))],
+                names=["spelling", "label", "before"])
+
+    places = texts.mapInArrow(run, "spelling string, label boolean, before string").distinct()
+    counted: dict[bool, Counter] = {True: Counter(), False: Counter()}
+    for row in places.groupBy("spelling", "label").agg(F.count("*").alias("n")).collect():
+        counted[row.label][row.spelling] = row.n
+    return counted
 
 
 def _train_chain(
@@ -183,27 +248,37 @@ def _train_chain(
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, toxic_rows: int = 1500, clean_rows: int = 3000,
+    documents: DataFrame, labels: DataFrame, toxic_rows: int = 1000, clean_rows: int = 2000,
     most_bytes: int = 20_000, steps: int = 120,
 ) -> ToxicityModel:
-    """Fit on a bounded sample of the rows of ``labels`` (``doc_id``, ``label``).
-
-    At most ``toxic_rows`` and ``clean_rows`` documents, those first by a hash of
-    the id, of at most ``most_bytes`` bytes each, bring their texts to the driver.
-    NULL labels are left out. Without toxic or without clean rows, every document
-    gets the share of toxic rows as its score.
+    """Fit on the rows of ``labels`` (``doc_id``, ``label``).
+
+    Which spellings tell toxic from clean is counted over all labelled documents,
+    copies of a passage once.
+    Weights are learned from a bounded sample: at most ``toxic_rows`` and
+    ``clean_rows`` documents, those first by a hash of the id, of at most
+    ``most_bytes`` bytes each, bring their texts to the driver. NULL labels are left
+    out. Without toxic or without clean rows, every document gets the share of toxic
+    rows as its score.
     """
     known = labels.where("label IS NOT NULL").groupBy("doc_id").agg((F.max("label") > 0).alias("label"))
-    rows = documents.select("doc_id", text_column().alias("text")).where(F.length("text") <= most_bytes)
+    texts = documents.select("doc_id", text_column().alias("text"))
+    rows = texts.where(F.length("text") <= most_bytes)
     size = {r.label: r.n for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    texts = {}
+    sample = {}
     for label, limit in ((True, toxic_rows), (False, clean_rows)):
         chosen = known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-        texts[label] = [bytes(r.text).decode().lower().split()
-                        for r in rows.join(F.broadcast(chosen), "doc_id").select("text").limit(limit).collect()]
-    toxic, clean = texts[True], texts[False]
+        sample[label] = [bytes(r.text).decode().lower().split()
+                         for r in rows.join(F.broadcast(chosen), "doc_id").select("text").limit(limit).collect()]
+    toxic, clean = sample[True], sample[False]
     prior = (size.get(True, 0) + 1) / (sum(size.values()) + 2)
-    telling = {s: i for i, s in enumerate(telling_spellings(toxic, clean))}
+    there = spelling_counts(toxic)
+    there = Counter({s: n for s, n in there.items() if n >= 3})
+    likely = telling_spellings(there, spelling_counts(clean, set(there)), len(toxic), len(clean), 2)
+    found = _places_everywhere(texts.join(known, "doc_id").select("text", "label"), set(likely))
+    chance = math.log(len(there) + 1)  # by chance, about one of all spellings tried gets through
+    telling = {s: i for i, s in enumerate(
+        telling_spellings(found[True], found[False], size.get(True, 0), size.get(False, 0), chance))}
     if not telling or not clean:
         return ToxicityModel({}, np.array([[0.0, -2.0], [-1.0, -1.0]]),
                              np.array([np.log(prior / (1 - prior)), 0.0, 0.0, 0.0]))
@@ -212,8 +287,9 @@ def fit_toxicity(
     of_word: dict[str, list[int]] = {}
     for is_toxic, group in ((1, toxic), (0, clean)):
         for words in group:
-            for w in set(words) - of_word.keys():
-                of_word[w] = [telling[s] for s in spellings(w) if s in telling]
+            for w in words:
+                if w not in of_word:
+                    of_word[w] = [telling[s] for s in spellings(w) if s in telling]
             found = [of_word[w] for w in words]
             at = [i for i, f in enumerate(found) if f] or [len(words) // 2]
             for i in at[:: max(1, len(at) // 3)][:3]:  # a few places of each document
