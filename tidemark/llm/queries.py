@@ -1,5 +1,5 @@
 """The operators applied to the stored tables ``documents``, ``labels``,
-``benchmark`` and ``pages`` of a folder, with production parameters.
+``benchmark``, ``pages`` and ``embeddings`` of a folder, with production parameters.
 
 Each function takes the session and the folder and returns a DataFrame.
 """
@@ -15,13 +15,16 @@ from tidemark.llm import (
     byte_bpe,
     decontaminate,
     exact_dedup,
+    language_id,
     language_model,
     line_dedup,
     near_dedup,
     personal_data,
+    phrases,
     quality,
     toxicity,
     url_filter,
+    whitening,
 )
 from tidemark.llm.batches import stored
 from tidemark.sources.files import stored_table
@@ -105,6 +108,26 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return line_dedup.drop_repeated_lines(stored_table(spark, sf_dir, "documents"))
 
 
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    documents = stored_table(spark, sf_dir, "documents")
+    model = language_id.fit_languages(documents.where(_fold(4) != 2))
+    found = language_id.detect_languages(documents, model)
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def fixed_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best."""
+    return phrases.mine_phrases(stored_table(spark, sf_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding along the 32 directions of most variance, each scaled to
+    variance one."""
+    vectors = whitening.whole_vectors(stored_table(spark, sf_dir, "embeddings"))
+    return whitening.whiten(vectors, whitening.fit_whitening(vectors))
+
+
 #: Hosts and paths that are always let through or kept out.
 URL_RULES = (
     ("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
