@@ -109,3 +109,13 @@ def test_durations():
     assert duration_us(2.5) == 2_500_000
     with pytest.raises(ValueError):
         duration_us("ten seconds")
+
+
+def test_payload_is_parsed_once_whatever_its_fields_are_called(spark):
+    from tidemark.plans.hits import with_hit_fields
+
+    rows = [(b'{"zip":"1","_corrupt_payload":"x"}',), (b'{"zip":"1"',), (b'{"zip":"1"} {}',), (b"",), (None,)]
+    hits = with_hit_fields(spark.createDataFrame(rows, "value binary"), day=True, validity="whole")
+    assert [(r.zip, r.whole) for r in hits.collect()] == [("1", True)] + [(None, False)] * 4
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1

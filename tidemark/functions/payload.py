@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CORRUPT = "_corrupt_payload"
 _JSON_SPACE = " \t\r\n"
 _STRICT = {
     "mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
@@ -44,15 +43,21 @@ def json_fields(
     complete JSON object (see ``is_json_object``), from the same parse.
     """
     text = F.col(text) if isinstance(text, str) else text
-    schema = ", ".join(f"`{n}` string" for n in [*names, _CORRUPT])
+    return fields_of(parsed_object(text, names), text, names, validity)
+
+
+def parsed_object(text: Column, names: Sequence[str]) -> Column:
+    """The parse behind ``json_fields``, for ``fields_of`` to read. Plans that take
+    several fields put it in a column of its own first, so that it runs once."""
+    schema = ", ".join(f"`{n}` string" for n in names) or "`-` string"
     # In an array, anything after the object would be a second element or an error.
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>", _STRICT)
-    first = F.get(parsed, F.lit(0))
-    whole = (
-        (F.size(parsed) == 1) & first.isNotNull() & first[_CORRUPT].isNull()
-        & F.trim(text, F.lit(_JSON_SPACE)).startswith("{")
-        & F.trim(text, F.lit(_JSON_SPACE)).endswith("}")
-    )
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>", _STRICT)
+
+
+def fields_of(parsed: Column, text: Column, names: Sequence[str], validity: str | None = None) -> Column:
+    """The struct of ``json_fields`` from what ``parsed_object`` made of ``text``."""
+    first, bare = F.get(parsed, F.lit(0)), F.trim(text, F.lit(_JSON_SPACE))
+    whole = (F.size(parsed) == 1) & first.isNotNull() & bare.startswith("{") & bare.endswith("}")
     fields = [F.when(whole, first[n]).alias(n) for n in names]
     if validity:
         fields.append(F.coalesce(whole, F.lit(False)).alias(validity))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.payload import decode_payload, json_fields
+from tidemark.functions.payload import decode_payload, fields_of, json_fields, parsed_object
 from tidemark.functions.times import parse_event_time, utc_day
 from tidemark.operators.joins import interval_join
 from tidemark.operators.windows import windowed_count
@@ -58,13 +58,11 @@ def with_hit_fields(records: DataFrame, day: bool = False, validity: str | None
     """Records plus ``zip`` and ``hittime`` (and ``day``) from their payload;
     with ``validity``, also a column of that name telling whether the payload
     is one complete JSON object."""
-    fields = json_fields(decode_payload("value"), HIT_FIELDS, validity)
-    extracted = {"zip": F.col("__hit.zip"), "hittime": F.col("__hit.hittime")}
-    if validity:
-        extracted[validity] = F.col(f"__hit.{validity}")
-    # Spark keeps filters above an explode, so that none repeats the parsing.
-    out = records.select("*", F.explode(F.array(fields)).alias("__hit"))
-    out = out.withColumns(extracted).drop("__hit")
+    payload = decode_payload("value")
+    # Spark keeps filters and fields above an explode, so that none repeats the parsing.
+    out = records.select("*", F.explode(F.array(parsed_object(payload, HIT_FIELDS))).alias("__parsed"))
+    hit = fields_of(F.col("__parsed"), payload, HIT_FIELDS, validity)
+    out = out.withColumns({n: hit[n] for n in [*HIT_FIELDS, *filter(None, [validity])]}).drop("__parsed")
     if day:
         out = out.withColumn("day", utc_day(parse_event_time("hittime")))
     return out

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.payload import decode_payload, json_fields, json_numbers
+from tidemark.functions.payload import decode_payload, fields_of, json_fields, json_numbers, parsed_object
 from tidemark.functions.times import parse_event_time
 from tidemark.plans.hits import hit_table
 from tidemark.session import duration_text, duration_us, run_folder
@@ -55,15 +55,16 @@ def split_readable(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The clean table of a topic's records, and the records whose payload is not one
     complete JSON object (``partition, offset, payload``)."""
     payload = decode_payload("value")
-    parsed = F.struct(json_fields(payload, FIELDS, "whole").alias("text"),
+    parsed = F.struct(parsed_object(payload, FIELDS).alias("object"), payload.alias("payload"),
                       json_numbers(payload, ["zip", "hittime"]).alias("number"))
     # Spark keeps filters above an explode, so that none repeats the parsing.
     hits = without_retries(records).select("partition", "offset", F.explode(F.array(parsed)).alias("hit"))
-    clean = hits.where("hit.text.whole").select(
+    text = fields_of(F.col("hit.object"), F.col("hit.payload"), FIELDS, "whole")
+    clean = hits.where(text["whole"]).select(
         "partition", "offset",
-        hit_time(F.col("hit.text.hittime"), F.col("hit.number.hittime")).alias("hitTime"),
-        five_digits(F.col("hit.text.zip"), F.col("hit.number.zip")).alias("zip"),
-        F.col("hit.text.visitor").alias("visitor"), F.col("hit.text.page").alias("page"),
+        hit_time(text["hittime"], F.col("hit.number.hittime")).alias("hitTime"),
+        five_digits(text["zip"], F.col("hit.number.zip")).alias("zip"),
+        text["visitor"].alias("visitor"), text["page"].alias("page"),
     )
     whole = json_fields(payload, [], "whole")["whole"]
     return clean, records.where(~whole).select("partition", "offset", payload.alias("payload"))
