@@ -32,6 +32,7 @@ from tidemark.schemas import ATTRIBUTION, CLICKS, IMPRESSIONS
 from tidemark.session import duration_text, duration_us, run_folder
 from tidemark.sources.files import read_output, stored_stream, stored_table
 from tidemark.streaming.jdbc import JdbcTarget, to_jdbc
+from tidemark.streaming.repair import Repaired, read_repaired, repair
 from tidemark.streaming.runner import drain
 from tidemark.streaming.sinks import to_parquet, to_table
 
@@ -290,6 +291,36 @@ def click_attribution_outer_batch(
     )
 
 
+def repair_attribution(spark: SparkSession, path: str, impressions: DataFrame, clicks: DataFrame,
+                       within: Duration = "10 seconds") -> Repaired:
+    """Bring a folder that the outer attribution stream landed to what a stream
+    without any lateness would have given.
+
+    Pairs that late rows missed and impressions still waiting for a click are added,
+    and impressions that stand as unclicked although they were clicked are removed.
+    ``read_attribution`` then reads the folder as repaired. A second run changes nothing.
+    """
+    expected = attribute_clicks(impressions, clicks, within, delay=None, keep_unclicked=True)
+    return repair(spark, path, expected)
+
+
+def read_attribution(spark: SparkSession, path: str) -> DataFrame:
+    """Batch read of a folder of landed attribution rows, with its newest repair."""
+    return read_repaired(spark, path, ATTRIBUTION)
+
+
+def attribution_late_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the outer attribution of both feeds, repair the folder from the stored
+    tables, and read it back."""
+    run = run_folder(spark, "attribution_late_repair")
+    path = f"{run}/pairs"
+    drain(start_attribution(impression_stream(spark, tables_dir), click_stream(spark, tables_dir),
+                            checkpoint=f"{run}/checkpoint", path=path, join="left_outer"))
+    repair_attribution(spark, path, stored_table(spark, tables_dir, "ad_impressions", IMPRESSIONS),
+                       stored_table(spark, tables_dir, "ad_clicks", CLICKS))
+    return read_attribution(spark, path)
+
+
 def credit_last_touch(
     impressions: DataFrame, clicks: DataFrame, within: Duration = "10 seconds"
 ) -> DataFrame:

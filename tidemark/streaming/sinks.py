@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 _BATCH = "change_batch"
 
 
-def _new_version(path: str, batch_id: int) -> str:
+def new_version(path: str, batch_id: int) -> str:
     """A new folder for one attempt at a batch's version of a table."""
     return f"{path}/{batch_id:012d}-{uuid.uuid4().hex}"
 
@@ -115,7 +115,7 @@ def to_snapshots(
     versions = _OwnVersions(df.sparkSession)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        version = _new_version(path, batch_id)
+        version = new_version(path, batch_id)
         batch.write.parquet(version)
         versions.published(version)
 
@@ -196,7 +196,7 @@ def to_live_table(
     versions = _OwnVersions(spark)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        version = _new_version(path, batch_id)
+        version = new_version(path, batch_id)
         batch.write.parquet(version)
         if not spark.catalog.tableExists(table):
             spark.sql(
