@@ -20,7 +20,7 @@ from __future__ import annotations
 import uuid
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
@@ -380,34 +380,50 @@ QUALIFY row_number() OVER (PARTITION BY c.clickId ORDER BY i.impressionTime DESC
 """
 
 
-def attributed_clicks_per_ad_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Impressions and attributed clicks per ad in hourly windows of impression
-    time.
+def count_attributed_clicks(
+    impressions: DataFrame, clicks: DataFrame, within: Duration = "10 seconds", every: Duration = "1 hour"
+) -> DataFrame:
+    """Impressions and attributed clicks per ad and window of impression time, as
+    ``windowStart, windowEnd, impressionAdId, impressions, clicks``.
 
-    Impressions and attributed pairs are tagged and unioned, then counted in a
-    single aggregation, so the two counts share one shuffle and both are
-    reduced per partition before it.
+    No pairs are built. Clicks of an ad are numbered in time order within stretches of
+    time. An impression's clicks are the number reached at the end of its period less
+    the number before it. One whose period reaches into the next stretch has its end
+    there, so a hot ad spreads over many tasks.
     """
-    impressions = stored_table(spark, tables_dir, "ad_impressions")
-    pairs = attribute_clicks(
-        impressions, stored_table(spark, tables_dir, "ad_clicks"), delay=None
-    )
-    hour = F.window("impressionTime", "1 hour")
-    tagged = impressions.select(
-        hour.alias("w"), "impressionAdId", F.lit(1).alias("i"), F.lit(0).alias("c")
-    ).unionByName(
-        pairs.select(hour.alias("w"), "impressionAdId", F.lit(0).alias("i"), F.lit(1).alias("c"))
-    )
-    return tagged.groupBy("w", "impressionAdId").agg(
-        F.sum("i").cast("bigint").alias("impressions"),
-        F.sum("c").cast("bigint").alias("clicks"),
-    ).select(
-        F.col("w.start").alias("windowStart"),
-        F.col("w.end").alias("windowEnd"),
-        "impressionAdId",
-        "impressions",
-        "clicks",
-    )
+    period = duration_us(within)
+    stretch = 6 * period
+    own, end = F.floor(F.col("at") / stretch), F.floor((F.col("at") + period) / stretch)
+
+    def event(bucket: Column, at: Column, turn: int, sign: int) -> Column:
+        return F.struct(bucket.alias("bucket"), at.alias("at"), F.lit(turn).alias("turn"), F.lit(sign).alias("sign"))
+
+    # Starts come before clicks of the same time, ends after them.
+    start, close = event(own, F.col("at"), 0, -1), event(end, F.col("at") + period, 2, 1)
+    rest = event(own, (own + 1) * stretch, 2, 1)  # all clicks up to the end of the first stretch
+    shown = impressions.select(
+        F.col("impressionAdId").alias("ad"), F.unix_micros("impressionTime").alias("at"),
+        F.window("impressionTime", duration_text(every)).alias("w")
+    ).select("ad", "w", F.explode(F.when(own == end, F.array(start, close)).otherwise(F.array(start, rest, close))).alias("e"))
+    at = F.unix_micros("clickTime")
+    clicked = valid_clicks(clicks).select(
+        F.col("clickAdId").alias("ad"), F.lit(None).cast(shown.schema["w"].dataType).alias("w"),
+        event(F.floor(at / stretch), at, 1, 0).alias("e"))
+    rows = shown.union(clicked).select("ad", "w", "e.*")
+    so_far = Window.partitionBy("ad", "bucket").orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, 0)
+    reached = F.sum((F.col("turn") == 1).cast("long")).over(so_far)
+    return (
+        rows.withColumn("reached", reached).where("turn != 1").groupBy("w", "ad")
+        .agg(F.count_if(F.col("turn") == 0).alias("impressions"), F.sum(F.col("sign") * F.col("reached")).alias("clicks"))
+        .select(F.col("w.start").alias("windowStart"), F.col("w.end").alias("windowEnd"),
+                F.col("ad").alias("impressionAdId"), "impressions", "clicks"))
+
+
+def attributed_clicks_per_ad_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Impressions and attributed clicks per ad in hourly windows of impression
+    time."""
+    return count_attributed_clicks(
+        stored_table(spark, tables_dir, "ad_impressions"), stored_table(spark, tables_dir, "ad_clicks"))
 
 
 def estimated_clicks_per_ad_hour(
