@@ -3,6 +3,8 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
+
+from tests.oracle import spark_rows
 from tidemark.operators import interval_join, tokenize, windowed_count
 
 T0 = datetime(2024, 4, 1, tzinfo=timezone.utc)
@@ -144,3 +146,12 @@ def test_sample_keyed_is_repeatable_and_keeps_repeats_together(spark):
     n = df.count()
     k = sample(df, 10).count()
     assert abs(k - 0.1 * n) <= 5 * math.sqrt(0.09 * n) + 1
+
+
+def test_long_windows_are_counted_by_panes(spark, tables_dir):
+    clicks = spark.read.parquet(f"{tables_dir}/ad_clicks.parquet")
+    for size, slide in (("1 hour", "14 minutes"), ("70 minutes", "15 minutes"), ("1 day", "1 hour")):
+        plain = clicks.groupBy(F.window("clickTime", size, slide).alias("window"), "clickAdId").count()
+        assert spark_rows(windowed_count(clicks, "clickTime", ["clickAdId"], size, slide)) == spark_rows(plain)
+    plan = windowed_count(clicks, "clickTime", [], "1 hour", "5 seconds")._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("partial_count") > plan.rindex("Expand")  # counted below the copying

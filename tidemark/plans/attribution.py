@@ -30,16 +30,19 @@ from tidemark.functions.times import utc_day
 from tidemark.operators.joins import interval_join
 from tidemark.schemas import ATTRIBUTION, CLICKS, IMPRESSIONS
 from tidemark.session import duration_text, duration_us, run_folder
+from tidemark.sources.arrival import stream_by_arrival
 from tidemark.sources.files import read_output, stored_stream, stored_table
 from tidemark.streaming.jdbc import JdbcTarget, to_jdbc
 from tidemark.streaming.repair import Repaired, read_repaired, repair
-from tidemark.streaming.runner import drain
 from tidemark.streaming.sinks import to_parquet, to_table
 
 Duration = str | int | float | timedelta
 
 SINKS = ("parquet", "table", "jdbc")
 
+#: The two feeds and their schemas.
+FEEDS = {"ad_impressions": IMPRESSIONS, "ad_clicks": CLICKS}
+
 IMPRESSION_COLUMNS = ["impressionId", "impressionAdId", "impressionTime"]
 CLICK_COLUMNS = ["clickId", "clickAdId", "clickTime"]
 
@@ -207,19 +210,14 @@ def _landed_attribution(
     sample_percent: float | None = None,
 ) -> DataFrame:
     run = run_folder(spark, job)
-    clicks = click_stream(spark, tables_dir)
-    if sample_percent is not None:
-        clicks = clicks.where(random_sample(sample_percent))
-    query = start_attribution(
-        impression_stream(spark, tables_dir),
-        clicks,
-        checkpoint=f"{run}/checkpoint",
-        path=f"{run}/pairs",
-        join=join,
-        within=within,
-        drop_invalid=drop_invalid,
-    )
-    drain(query)
+
+    def start(impressions: DataFrame, clicks: DataFrame) -> StreamingQuery:
+        if sample_percent is not None:
+            clicks = clicks.where(random_sample(sample_percent))
+        return start_attribution(impressions, clicks, f"{run}/checkpoint", path=f"{run}/pairs", join=join,
+                                 within=within, drop_invalid=drop_invalid)
+
+    stream_by_arrival(spark, tables_dir, FEEDS, f"{run}/feeds", start)
     return read_output(spark, f"{run}/pairs", ATTRIBUTION)
 
 
@@ -314,8 +312,8 @@ def attribution_late_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables, and read it back."""
     run = run_folder(spark, "attribution_late_repair")
     path = f"{run}/pairs"
-    drain(start_attribution(impression_stream(spark, tables_dir), click_stream(spark, tables_dir),
-                            checkpoint=f"{run}/checkpoint", path=path, join="left_outer"))
+    stream_by_arrival(spark, tables_dir, FEEDS, f"{run}/feeds", lambda *feeds: start_attribution(
+        *feeds, checkpoint=f"{run}/checkpoint", path=path, join="left_outer"))
     repair_attribution(spark, path, stored_table(spark, tables_dir, "ad_impressions", IMPRESSIONS),
                        stored_table(spark, tables_dir, "ad_clicks", CLICKS))
     return read_attribution(spark, path)
@@ -454,14 +452,8 @@ def click_attribution_live_table(
         database = f"tidemark_{uuid.uuid4().hex[:16]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{run}/catalog'")
     table = f"{database}.impression_click"
-    query = start_attribution(
-        impression_stream(spark, tables_dir),
-        click_stream(spark, tables_dir),
-        checkpoint=f"{run}/checkpoint",
-        sink="table",
-        table=table,
-    )
-    drain(query)
+    stream_by_arrival(spark, tables_dir, FEEDS, f"{run}/feeds", lambda *feeds: start_attribution(
+        *feeds, checkpoint=f"{run}/checkpoint", sink="table", table=table))
     return spark.sql(f"SELECT * FROM {table}")
 
 
@@ -474,15 +466,8 @@ def click_attribution_to_jdbc(
     """Run the attribution stream into an existing SQL table, exactly once per
     pair across retries and restarts, and return the table's contents."""
     run = run_folder(spark, f"click_attribution_jdbc_{join}")
-    query = start_attribution(
-        impression_stream(spark, tables_dir),
-        click_stream(spark, tables_dir),
-        checkpoint=f"{run}/checkpoint",
-        sink="jdbc",
-        target=target,
-        join=join,
-    )
-    drain(query)
+    stream_by_arrival(spark, tables_dir, FEEDS, f"{run}/feeds", lambda *feeds: start_attribution(
+        *feeds, checkpoint=f"{run}/checkpoint", sink="jdbc", target=target, join=join))
     return target.read(spark)
 
 

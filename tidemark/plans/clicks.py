@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.functions.times import time_offset, utc_day
@@ -17,6 +18,7 @@ from tidemark.operators.windows import windowed_count
 from tidemark.plans.attribution import click_stream, impression_stream, valid_clicks
 from tidemark.schemas import CLICKS, IMPRESSIONS
 from tidemark.session import run_folder
+from tidemark.sources.arrival import stream_by_arrival
 from tidemark.sources.files import read_output, stored_table
 from tidemark.streaming.runner import drain
 from tidemark.streaming.sinks import (
@@ -131,9 +133,13 @@ def watermark_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid clicks per 10 s tumbling window under a 10 s lateness allowance,
     update mode; state of windows the allowance has passed is dropped."""
     run = run_folder(spark, "watermark_late_data")
-    stream = valid_clicks(click_stream(spark, tables_dir)).withWatermark("clickTime", "10 seconds")
-    counts = windowed_count(stream, "clickTime", [], "10 seconds")
-    drain(to_changes(counts, f"{run}/changes", f"{run}/checkpoint"))
+
+    def start(clicks: DataFrame) -> StreamingQuery:
+        stream = valid_clicks(clicks).withWatermark("clickTime", "10 seconds")
+        counts = windowed_count(stream, "clickTime", [], "10 seconds")
+        return to_changes(counts, f"{run}/changes", f"{run}/checkpoint")
+
+    stream_by_arrival(spark, tables_dir, {"ad_clicks": CLICKS}, f"{run}/feed", start)
     return read_latest(spark, f"{run}/changes", ["window"])
 
 
@@ -141,9 +147,13 @@ def append_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks per ad in 10 s tumbling windows, each group landed once after the
     lateness allowance has passed its window."""
     run = run_folder(spark, "append_mode")
-    stream = click_stream(spark, tables_dir).withWatermark("clickTime", "10 seconds")
-    counts = windowed_count(stream, "clickTime", ["clickAdId"], "10 seconds")
-    drain(to_parquet(counts, f"{run}/counts", f"{run}/checkpoint"))
+
+    def start(clicks: DataFrame) -> StreamingQuery:
+        stream = clicks.withWatermark("clickTime", "10 seconds")
+        counts = windowed_count(stream, "clickTime", ["clickAdId"], "10 seconds")
+        return to_parquet(counts, f"{run}/counts", f"{run}/checkpoint")
+
+    stream_by_arrival(spark, tables_dir, {"ad_clicks": CLICKS}, f"{run}/feed", start)
     return read_output(spark, f"{run}/counts")
 
 
@@ -163,9 +173,13 @@ def update_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     changed groups emitted each trigger; the sink keeps the latest value per
     group."""
     run = run_folder(spark, "update_mode")
-    stream = click_stream(spark, tables_dir).withWatermark("clickTime", "10 seconds")
-    counts = windowed_count(stream, "clickTime", ["clickAdId"], "10 seconds")
-    drain(to_changes(counts, f"{run}/changes", f"{run}/checkpoint"))
+
+    def start(clicks: DataFrame) -> StreamingQuery:
+        stream = clicks.withWatermark("clickTime", "10 seconds")
+        counts = windowed_count(stream, "clickTime", ["clickAdId"], "10 seconds")
+        return to_changes(counts, f"{run}/changes", f"{run}/checkpoint")
+
+    stream_by_arrival(spark, tables_dir, {"ad_clicks": CLICKS}, f"{run}/feed", start)
     return read_latest(spark, f"{run}/changes", ["window", "clickAdId"])
 
 

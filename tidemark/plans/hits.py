@@ -23,6 +23,7 @@ real topic and gives the same columns).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from tidemark.operators.joins import interval_join
 from tidemark.operators.windows import windowed_count
 from tidemark.schemas import KAFKA_RECORDS, LANDED_HITS, PREFIX_LANDED_HITS
 from tidemark.session import duration_text, run_folder
+from tidemark.sources.arrival import stream_by_arrival
 from tidemark.sources.files import read_output, stored_stream, stored_table
 from tidemark.streaming.runner import drain
 from tidemark.streaming.sinks import (
@@ -119,6 +121,14 @@ def hit_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_records(stored_stream(spark, tables_dir, "hit_records", KAFKA_RECORDS))
 
 
+def hits_by_arrival(
+    spark: SparkSession, tables_dir: str, run: str, start: Callable[[DataFrame], StreamingQuery]
+) -> None:
+    """Run a stream over the stored topic dump in the order of its record times."""
+    stream_by_arrival(spark, tables_dir, {"hit_records": KAFKA_RECORDS}, f"{run}/feed",
+                      lambda records: start(topic_records(records)), order="timestamp")
+
+
 def hit_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored topic dump as a batch table of the topic's records."""
     return topic_records(stored_table(spark, tables_dir, "hit_records", KAFKA_RECORDS))
@@ -297,7 +307,7 @@ def zip_hit_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per zip in 10 s windows sliding by 5 s of record time, emitted
     in update mode; returns the last value of every group."""
     run = _run(spark, "zip_hit_window_counts")
-    drain(start_zip_counts(hit_stream(spark, tables_dir), f"{run}/changes", f"{run}/checkpoint"))
+    hits_by_arrival(spark, tables_dir, run, lambda hits: start_zip_counts(hits, f"{run}/changes", f"{run}/checkpoint"))
     return read_latest(spark, f"{run}/changes", ["window", "zip"])
 
 
@@ -305,8 +315,8 @@ def zip_hit_window_counts_append(spark: SparkSession, tables_dir: str) -> DataFr
     """As ``zip_hit_window_counts`` with a 10 s lateness allowance, each window
     emitted once when final (append mode)."""
     run = _run(spark, "zip_hit_window_counts_append")
-    counts = zip_counts(hit_stream(spark, tables_dir), delay="10 seconds")
-    drain(to_parquet(counts, f"{run}/counts", f"{run}/checkpoint"))
+    hits_by_arrival(spark, tables_dir, run, lambda hits: start_zip_counts(
+        hits, f"{run}/counts", f"{run}/checkpoint", "append", "10 seconds"))
     return read_output(spark, f"{run}/counts")
 
 
