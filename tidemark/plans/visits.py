@@ -19,9 +19,10 @@ FIELDS = ("zip", "hittime", "visitor", "page")
 LAST_SECOND = 253_402_300_799
 
 
-def without_retries(records: DataFrame, within: str = "50 milliseconds") -> DataFrame:
-    """Records of one topic without producer retries: those whose partition holds a
-    lower offset with the same key and payload, no more than ``within`` earlier.
+def mark_retries(records: DataFrame, within: str = "50 milliseconds") -> DataFrame:
+    """Records of one topic with ``retry``, true for producer retries: those whose
+    partition holds a lower offset with the same key and payload, no more than
+    ``within`` earlier.
 
     Records are compared in buckets of a minute, so that a payload sent all the time
     does not land in one task. Those near a bucket's end stand in the next one too.
@@ -33,8 +34,8 @@ def without_retries(records: DataFrame, within: str = "50 milliseconds") -> Data
         "__bucket", F.explode(F.sequence(own, F.floor((at + reach) / bucket))))
     alike = Window.partitionBy("partition", "key", "value", "__bucket").orderBy("__at").rangeBetween(-reach, 0)
     first = dealt.withColumn("__first", F.min("offset").over(alike))
-    kept = first.where((F.col("__bucket") == F.col("__own")) & (F.col("__first") == F.col("offset")))
-    return kept.select(*records.columns)
+    own_rows = first.where(F.col("__bucket") == F.col("__own"))
+    return own_rows.select(*records.columns, (F.col("__first") != F.col("offset")).alias("retry"))
 
 
 def five_digits(text: Column, number: Column) -> Column:
@@ -58,7 +59,7 @@ def split_readable(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = F.struct(parsed_object(payload, FIELDS).alias("object"), payload.alias("payload"),
                       json_numbers(payload, ["zip", "hittime"]).alias("number"))
     # Spark keeps filters above an explode, so that none repeats the parsing.
-    hits = without_retries(records).select("partition", "offset", F.explode(F.array(parsed)).alias("hit"))
+    hits = mark_retries(records).where("NOT retry").select("partition", "offset", F.explode(F.array(parsed)).alias("hit"))
     text = fields_of(F.col("hit.object"), F.col("hit.payload"), FIELDS, "whole")
     clean = hits.where(text["whole"]).select(
         "partition", "offset",
