@@ -1,16 +1,17 @@
 """Fixed phrases of each language, mined with a sample first and exact counts after.
 
-A sample of the documents proposes phrases that may be frequent, level by level:
-words, then pairs of proposed words, then triples. One pass over all documents then
-counts every phrase that is proposed, and every phrase on the border, that is, not
-proposed itself although all its parts are. A border phrase that turns out frequent
-was missed by the sample. It is proposed now, and another pass counts the longer
-phrases that this opens, until none is missed. At most three such passes follow,
-since phrases have at most four words. So the sample only decides how many passes
+A sample of the documents proposes phrases that may be frequent, level by level: words,
+then runs of two, three and four words whose parts are proposed. One pass over all
+documents then counts every proposed phrase, and every phrase on the border, that is, not
+proposed itself although all its parts are. A border phrase that turns out frequent was
+missed by the sample. It is proposed now, and another pass counts it and the longer
+phrases that it opens, until none is missed. So the sample only decides how many passes
 there are, never the result.
 
-Proposals reach the tasks as a bit table of fixed size. A phrase that hits bits of
-others is counted without need, which costs time but changes no count.
+Border phrases are very many and mostly rare, so they are counted by their hashes. Every
+count in the result is one of a proposed phrase, counted by its text. Proposals reach the
+tasks as a bit table of fixed size. A phrase that hits bits of others is counted without
+need, which costs time but changes no count.
 """
 
 from __future__ import annotations
@@ -31,14 +32,14 @@ from tidemark.llm.words import runs_of
 
 LONGEST = 4
 #: Bytes of text that are counted together, and the size of the bit table (2 ** BITS).
-PIECE, BITS = 6 << 20, 26
+PIECE, BITS = 2 << 20, 26
 
 _BREAKS = re.compile(rb"[.,;:!?\n-\r]")
 _PLAIN = bytes(10 if chr(b) in ".,;:!?\n\x0b\x0c\r" else 32 if b in (9, 32) else b + 32 if 65 <= b <= 90 else b
                for b in range(256))
-_COUNTED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()),
-                      ("proposed", pa.bool_()), ("n", pa.int64())])
-_COUNTED_SQL = "lang string, phrase string, words int, proposed boolean, n long"
+#: A proposed phrase has an ``entry``, its language and text on two lines. Others have a hash.
+_COUNTED = pa.schema([("hash", pa.int64()), ("entry", pa.string()), ("n", pa.int64())])
+_COUNTED_SQL = "hash long, entry string, n long"
 
 
 def _words(text: bytes) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -64,52 +65,69 @@ def _has(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return found
 
 
-class Counter:
-    """Counts the phrases of texts whose parts are all proposed."""
-
-    def __init__(self, table: np.ndarray | None, before: np.ndarray | None, lengths: tuple[int, ...]) -> None:
-        self.table, self.before, self.lengths = table, before, lengths
-
-    def hashes(self, lang: str, text: bytes) -> tuple[pa.DictionaryArray, np.ndarray, list[np.ndarray]]:
-        """Words, their pieces, and the hash of the run of 1, 2, ... words at each."""
-        words, piece = _words(text)
-        seed = xxhash.xxh3_64_intdigest(lang)
-        own = np.array([xxhash.xxh3_64_intdigest(w, seed) for w in words.dictionary.to_pylist()], np.uint64)
-        each = own[words.indices.to_numpy()]
-        return words, piece, [runs_of(each, k) for k in range(1, LONGEST)]
-
-    def count(self, lang: str, text: bytes) -> Iterator[pa.RecordBatch]:
-        """One row for each distinct phrase of the wanted lengths."""
-        words, piece, runs = self.hashes(lang, text)
-        ids = words.indices.to_numpy().astype(np.int64)
-        size = max(1, len(words.dictionary))
-        proposed = [_has(self.table, r) if self.table is not None else np.zeros(len(r), bool) for r in runs]
-        known = [_has(self.before, r) for r in runs] if self.before is not None else None
-        ranks, done = ids, np.ones(len(ids), bool)
-        for k in range(1, max(self.lengths) + 1):
-            at = np.arange(len(ids) - k + 1)
-            if known is not None and k > 1:  # counted by the pass before
-                done = known[k - 2][:-1] & known[k - 2][1:] & done[: len(at)]
-            if k > 1:
-                parts = proposed[k - 2]
-                fits = parts[:-1] & parts[1:] & (piece[: len(at)] == piece[k - 1 :])
-                fits &= ranks[: len(at)] >= 0
-                at = at[fits]
-            keys = ranks[at] * size + ids[at + k - 1] if k > 1 else ids
-            _, first, inverse, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-            first = at[first]
-            ranks = np.full(len(ids), -1)
-            ranks[at] = inverse
-            if k not in self.lengths:
-                continue
-            if known is not None and k > 1:
-                first, counts = first[~done[first]], counts[~done[first]]
-            parts = [words.dictionary.take(pa.array(ids[first + j])) for j in range(k)]
-            phrases = parts[0] if k == 1 else pc.binary_join_element_wise(*parts, " ")
-            own = proposed[k - 1][first] if k < LONGEST else np.zeros(len(first), bool)
+def _distinct(columns: list[np.ndarray], size: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Distinct rows of whole numbers below ``size``, and how often each occurs."""
+    if size ** len(columns) >= 2**63:  # too long for one key: number the first two columns' pairs
+        pairs, first = np.unique(columns[0] * size + columns[1], return_inverse=True)
+        rows, counts = _distinct([first, *columns[2:]], max(size, len(pairs)))
+        return [pairs[rows[0]] // size, pairs[rows[0]] % size, *rows[1:]], counts
+    key = columns[0]
+    for column in columns[1:]:
+        key = key * size + column
+    key, counts = np.unique(key, return_counts=True)
+    rows = []
+    for _ in columns:
+        key, column = np.divmod(key, size)
+        rows.append(column)
+    return rows[::-1], counts
+
+
+def _levels(table: np.ndarray, runs: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For runs of 1, 2, ... words at each place: whether their parts are proposed, and
+    whether they are too."""
+    parts = np.ones(len(runs[0]), bool)
+    own = _has(table, runs[0])
+    yield parts, own
+    for run in runs[1:]:
+        parts = own[:-1] & own[1:] & parts[: len(run)]
+        own = np.zeros(len(run), bool)
+        own[parts] = _has(table, run[parts])
+        yield parts, own
+
+
+def _count(
+    lang: str, text: bytes, table: np.ndarray, before: np.ndarray | None, border_only: int
+) -> Iterator[pa.RecordBatch]:
+    """Counts of one text's phrases; see ``count_phrases``."""
+    words, piece = _words(text)
+    if not len(words):
+        return
+    ids, names = words.indices.to_numpy().astype(np.int64), words.dictionary
+    seed = xxhash.xxh3_64_intdigest(lang)
+    each = np.array([xxhash.xxh3_64_intdigest(w, seed) for w in names.to_pylist()], np.uint64)[ids]
+    runs = [runs_of(each, k) for k in range(1, (border_only or LONGEST) + 1)]
+    known = _levels(before, runs) if before is not None else None
+    for k, (parts, own) in enumerate(_levels(table, runs), 1):
+        fits = parts & (piece[: len(parts)] == piece[k - 1 :])
+        exact, border = fits & own, fits & ~own
+        if known:
+            parts, own = next(known)
+            exact &= ~(parts & own)
+            border &= ~parts
+        if border_only in (0, k):
+            hashes, counts = np.unique(runs[k - 1][border], return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang]).take(pa.array(np.zeros(len(first), np.int64))), phrases,
-                 pa.array(np.full(len(first), k, np.int32)), pa.array(own), pa.array(counts)], schema=_COUNTED)
+                [pa.array(hashes.view(np.int64)), pa.nulls(len(hashes), pa.string()), pa.array(counts)], schema=_COUNTED)
+        if not border_only and exact.any():
+            at = np.flatnonzero(exact)
+            rows, counts = _distinct([ids[at + j] for j in range(k)], len(names))
+            phrases = pc.binary_join_element_wise(*[names.take(pa.array(r)) for r in rows], " ")
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(len(counts), pa.int64()), pc.binary_join_element_wise(pa.scalar(lang), phrases, "\n"),
+                 pa.array(counts)], schema=_COUNTED)
+    if not border_only and before is None:
+        yield pa.RecordBatch.from_arrays(
+            [pa.nulls(1, pa.int64()), pa.array([f"{lang}\n"]), pa.array([len(ids)])], schema=_COUNTED)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
@@ -133,48 +151,42 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
 
 
 def count_phrases(
-    texts: DataFrame, lengths: tuple[int, ...], proposed: np.ndarray | None = None, before: np.ndarray | None = None
+    texts: DataFrame, table: np.ndarray, before: np.ndarray | None = None, border_only: int = 0
 ) -> DataFrame:
-    """``lang``, ``phrase``, ``words``, ``proposed`` and ``n`` of all phrases of these
-    lengths whose parts are in the table ``proposed``, except those whose parts were all
-    in the table ``before``. Single words are always counted."""
-    shared = texts.sparkSession.sparkContext.broadcast((proposed, before))
+    """``hash``, ``entry`` and ``n`` of all phrases whose parts are in the bit table.
+
+    Those in the table themselves are counted by text, others by hash. What a pass with
+    the table ``before`` has counted is left out. The first pass adds a row without a
+    phrase for all words of each language. With ``border_only`` only phrases of that many
+    words are counted, all by hash.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((table, before))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = Counter(*shared.value, lengths)
         for lang, text in _pieces(batches):
-            for found in counter.count(lang, text):
+            for found in _count(lang, text, *shared.value, border_only):
                 for start in range(0, found.num_rows, 100_000):
                     yield found.slice(start, 100_000)
 
-    return texts.mapInArrow(run, _COUNTED_SQL).groupBy("lang", "phrase", "words", "proposed").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(run, _COUNTED_SQL).groupBy("hash", "entry").agg(F.sum("n").alias("n"))
 
 
-def proposal_table(phrases: DataFrame) -> np.ndarray:
-    """The bit table of phrases (``lang``, ``phrase``, ``words``). Tasks set the bits of
-    their rows and 64-bit parts of the table are merged before they reach the driver."""
+def with_proposals(table: np.ndarray, phrases: DataFrame) -> np.ndarray:
+    """The bit table with the bits of phrases (``hash``) set. Tasks set the bits of their
+    rows, and 64-bit parts of the table are merged before they reach the driver."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = Counter(None, None, ())
         for batch in batches:
-            bits = [np.zeros(0, np.int64)]
-            for lang in pc.unique(batch["lang"]).to_pylist():
-                mine = batch.filter(pc.equal(batch["lang"], lang))
-                _, _, runs = counter.hashes(lang, "\n".join(mine["phrase"].to_pylist()).encode())
-                sizes = mine["words"].to_numpy().astype(np.int64)
-                starts = np.cumsum(sizes) - sizes
-                for k in range(1, LONGEST):
-                    bits += _places(runs[k - 1][starts[sizes == k]])
-            at = np.unique(np.concatenate(bits))
+            at = np.unique(np.concatenate(_places(batch["hash"].to_numpy().view(np.uint64))))
             parts, first = np.unique(at >> 6, return_index=True)
             values = np.left_shift(np.uint64(1), (at & 63).astype(np.uint64))
             merged = np.bitwise_or.reduceat(values, first) if len(at) else values
             yield pa.RecordBatch.from_arrays([pa.array(parts), pa.array(merged.view(np.int64))], names=["part", "bits"])
 
-    merged = (phrases.select("lang", "phrase", "words").mapInArrow(run, "part long, bits long")
+    merged = (phrases.select("hash").mapInArrow(run, "part long, bits long")
               .groupBy("part").agg(F.expr("bit_or(bits)").alias("bits")).toArrow())
-    table = np.zeros(1 << (BITS - 6), np.int64)
-    table[merged["part"].to_numpy()] = merged["bits"].to_numpy()
-    return table.view(np.uint8)
+    more = table.view(np.int64).copy()
+    more[merged["part"].to_numpy()] |= merged["bits"].to_numpy()
+    return more.view(np.uint8)
 
 
 def frequent_phrases(documents: DataFrame, least: int = 30, sample: int = 4, sample_least: int = 3) -> DataFrame:
@@ -188,23 +200,22 @@ def frequent_phrases(documents: DataFrame, least: int = 30, sample: int = 4, sam
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), text_column().alias("text"),
         (F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(sample)) == 0).alias("sampled"))
     some, texts = texts.where("sampled").drop("sampled"), texts.drop("sampled")
-    table = None
-    for k in range(1, LONGEST):
-        found = proposal_table(count_phrases(some, (k,), table).where(F.col("n") >= sample_least))
-        table = found if table is None else table | found
-    lengths = tuple(range(1, LONGEST + 1))
-    counted = stored(count_phrases(texts, lengths, table), "phrases")
-    parts = [
-        counted.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-        .select("lang", F.lit("").alias("phrase"), F.lit(0).alias("words"), F.lit(True).alias("proposed"), "n")]
+    table, before = np.zeros(1 << (BITS - 3), np.uint8), None
+    for k in range(1, LONGEST + 1):
+        table = with_proposals(table, count_phrases(some, table, border_only=k).where(F.col("n") >= sample_least))
+    parts = []
     while True:
-        frequent = counted.where(F.col("n") >= least)
-        parts.append(frequent)
-        missed = frequent.where(~F.col("proposed") & (F.col("words") < LONGEST))
+        counted = stored(count_phrases(texts, table, before).where((F.col("n") >= least) | F.col("entry").endswith("\n")),
+                         "phrases")
+        parts.append(counted.where("entry IS NOT NULL"))
+        missed = counted.where("entry IS NULL")
         if missed.isEmpty():
-            return reduce(DataFrame.union, parts).drop("proposed")
-        before, table = table, table | proposal_table(missed)
-        counted = stored(count_phrases(texts, lengths[1:], table, before), "phrases")
+            break
+        before, table = table, with_proposals(table, missed)
+    phrase = F.substring_index("entry", "\n", -1)
+    return reduce(DataFrame.union, parts).select(
+        F.expr("left(entry, length(entry) - length(substring_index(entry, '\n', -1)) - 1)").alias("lang"),
+        phrase.alias("phrase"), F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " "))).alias("words"), "n")
 
 
 def _exact_ratio(a: Column, total: Column) -> Column:
