@@ -20,14 +20,9 @@ from tidemark.schemas import CLICKS, IMPRESSIONS
 from tidemark.session import run_folder
 from tidemark.sources.arrival import stream_by_arrival
 from tidemark.sources.files import read_output, stored_table
+from tidemark.streaming.changes import read_latest, to_changes
 from tidemark.streaming.runner import drain
-from tidemark.streaming.sinks import (
-    read_latest,
-    read_snapshot,
-    to_changes,
-    to_parquet,
-    to_snapshots,
-)
+from tidemark.streaming.sinks import read_snapshot, to_parquet, to_snapshots
 
 PARTITIONED_CLICKS = StructType([*CLICKS.fields, StructField("day", StringType())])
 
@@ -137,7 +132,7 @@ def watermark_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     def start(clicks: DataFrame) -> StreamingQuery:
         stream = valid_clicks(clicks).withWatermark("clickTime", "10 seconds")
         counts = windowed_count(stream, "clickTime", [], "10 seconds")
-        return to_changes(counts, f"{run}/changes", f"{run}/checkpoint")
+        return to_changes(counts, f"{run}/changes", f"{run}/checkpoint", keys=["window"])
 
     stream_by_arrival(spark, tables_dir, {"ad_clicks": CLICKS}, f"{run}/feed", start)
     return read_latest(spark, f"{run}/changes", ["window"])
@@ -177,7 +172,7 @@ def update_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     def start(clicks: DataFrame) -> StreamingQuery:
         stream = clicks.withWatermark("clickTime", "10 seconds")
         counts = windowed_count(stream, "clickTime", ["clickAdId"], "10 seconds")
-        return to_changes(counts, f"{run}/changes", f"{run}/checkpoint")
+        return to_changes(counts, f"{run}/changes", f"{run}/checkpoint", keys=["window", "clickAdId"])
 
     stream_by_arrival(spark, tables_dir, {"ad_clicks": CLICKS}, f"{run}/feed", start)
     return read_latest(spark, f"{run}/changes", ["window", "clickAdId"])

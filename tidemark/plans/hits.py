@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,11 +38,10 @@ from tidemark.schemas import KAFKA_RECORDS, LANDED_HITS, PREFIX_LANDED_HITS
 from tidemark.session import duration_text, run_folder
 from tidemark.sources.arrival import stream_by_arrival
 from tidemark.sources.files import read_output, stored_stream, stored_table
+from tidemark.streaming.changes import read_latest, to_changes
 from tidemark.streaming.runner import drain
 from tidemark.streaming.sinks import (
-    read_latest,
     read_snapshot,
-    to_changes,
     to_live_table,
     to_parquet,
     to_snapshots,
@@ -258,7 +258,7 @@ def start_zip_counts(
     each time (``read_snapshot``), and ``append`` each window once it is final, which
     takes a lateness allowance ``delay``.
     """
-    sinks = {"update": to_changes, "complete": to_snapshots, "append": to_parquet}
+    sinks = {"update": partial(to_changes, keys=["window", "zip"]), "complete": to_snapshots, "append": to_parquet}
     if mode not in sinks:
         raise ValueError(f"unknown output mode {mode!r}; use one of {', '.join(sinks)}")
     if mode == "append" and delay is None:

@@ -1,11 +1,10 @@
 """Streaming sinks, exactly-once JDBC output and query runners."""
 
+from tidemark.streaming.changes import read_latest, to_changes
 from tidemark.streaming.jdbc import JdbcTarget, to_jdbc
 from tidemark.streaming.runner import drain, stop
 from tidemark.streaming.sinks import (
-    read_latest,
     read_snapshot,
-    to_changes,
     to_live_table,
     to_parquet,
     to_snapshots,

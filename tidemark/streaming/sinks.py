@@ -4,8 +4,6 @@
   file sink commit log makes each micro-batch land exactly once.
 * ``to_snapshots`` - complete-mode results: each trigger writes a whole new
   version of the table and readers take the newest committed one.
-* ``to_changes`` - update-mode results: each trigger appends the groups that
-  changed, and readers keep the latest value per group.
 * ``to_table`` - a catalog table SQL can query while the stream runs.
 * ``to_live_table`` - a catalog table whose contents are replaced atomically
   on each trigger (complete mode).
@@ -23,14 +21,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-_BATCH = "change_batch"
-
 
 def new_version(path: str, batch_id: int) -> str:
     """A new folder for one attempt at a batch's version of a table."""
     return f"{path}/{batch_id:012d}-{uuid.uuid4().hex}"
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 class _OwnVersions:
     """Versions a sink wrote during this run. Once a newer version is
     published, versions older than the one before it are deleted; versions
@@ -43,14 +45,12 @@ class _OwnVersions:
     def published(self, version: str) -> None:
         self._written.append(version)
         while len(self._written) > 2:
-            old = self._written.pop(0)
-            jvm = self._spark.sparkContext._jvm
-            hadoop_path = jvm.org.apache.hadoop.fs.Path(old)
-            fs = hadoop_path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration())
-            fs.delete(hadoop_path, True)
+            delete_folder(self._spark, self._written.pop(0))
 
 
-def _writer(df: DataFrame, checkpoint: str, mode: str, trigger: dict | None, name: str | None):
+def stream_writer(df: DataFrame, checkpoint: str, mode: str, trigger: dict | None, name: str | None):
+    """Writer of a stream into a sink; it stops when the present input is used up,
+    unless ``trigger`` says otherwise."""
     if not df.isStreaming:
         raise ValueError("a streaming DataFrame is required")
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
@@ -91,7 +91,7 @@ def to_parquet(
     """
     if partition_by:
         df = salted_layout(df, partition_by, files_per_partition, spread_by)
-    w = _writer(df, checkpoint, "append", trigger, name).format("parquet")
+    w = stream_writer(df, checkpoint, "append", trigger, name).format("parquet")
     if partition_by:
         w = w.partitionBy(*partition_by)
     return w.start(path)
@@ -119,7 +119,7 @@ def to_snapshots(
         batch.write.parquet(version)
         versions.published(version)
 
-    return _writer(df, checkpoint, "complete", trigger, name).foreachBatch(write).start()
+    return stream_writer(df, checkpoint, "complete", trigger, name).foreachBatch(write).start()
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -134,35 +134,6 @@ def read_snapshot(spark: SparkSession, path: str, schema: StructType | None = No
     return reader.parquet(newest.toString())
 
 
-def to_changes(
-    df: DataFrame,
-    path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    name: str | None = None,
-) -> StreamingQuery:
-    """Write an update-mode aggregate: each trigger's changed groups are
-    appended under ``<path>/change_batch=n``. ``read_latest`` keeps the last
-    value of every group."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{_BATCH}={batch_id}")
-
-    return _writer(df, checkpoint, "update", trigger, name).foreachBatch(write).start()
-
-
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Latest value per group of the changes written by ``to_changes``.
-
-    One aggregation keyed by the group: each partition keeps only its newest
-    change per group before the shuffle.
-    """
-    changes = spark.read.parquet(path)
-    values = [c for c in changes.columns if c not in keys and c != _BATCH]
-    newest = [F.max_by(c, _BATCH).alias(c) for c in values]
-    return changes.groupBy(*keys).agg(*newest).select(*keys, *values)
-
-
 def to_table(
     df: DataFrame,
     table: str,
@@ -175,7 +146,7 @@ def to_table(
     The table is written through Spark's file sink, so a read sees only
     whole committed micro-batches.
     """
-    return _writer(df, checkpoint, "append", trigger, name).toTable(table)
+    return stream_writer(df, checkpoint, "append", trigger, name).toTable(table)
 
 
 def to_live_table(
@@ -207,4 +178,4 @@ def to_live_table(
             spark.sql(f"REFRESH TABLE {table}")
         versions.published(version)
 
-    return _writer(df, checkpoint, "complete", trigger, name).foreachBatch(publish).start()
+    return stream_writer(df, checkpoint, "complete", trigger, name).foreachBatch(publish).start()
