@@ -29,7 +29,7 @@ from tidemark.functions.sampling import keyed_sample, random_sample
 from tidemark.functions.times import utc_day
 from tidemark.operators.joins import interval_join
 from tidemark.schemas import ATTRIBUTION, CLICKS, IMPRESSIONS
-from tidemark.session import duration_text, duration_us, run_folder
+from tidemark.session import duration_text, duration_us, interval, run_folder
 from tidemark.sources.arrival import stream_by_arrival
 from tidemark.sources.files import read_output, stored_stream, stored_table
 from tidemark.streaming.jdbc import JdbcTarget, to_jdbc
@@ -121,6 +121,15 @@ def valid_clicks(clicks: DataFrame) -> DataFrame:
     return clicks.where(F.col("clickAdId") > 0)
 
 
+def with_heartbeats(clicks: DataFrame, impressions: DataFrame, behind: Duration) -> DataFrame:
+    """A click stream that moves on in time while no clicks come: each impression adds a
+    row without a click, dated ``behind`` before it. Such rows have no ad, so they match
+    nothing and are dropped before the join's shuffle."""
+    at = F.col("impressionTime") - interval(behind)
+    none = [F.lit(None).cast(clicks.schema[c].dataType).alias(c) for c in ("clickId", "clickAdId")]
+    return clicks.select(*CLICK_COLUMNS).union(impressions.select(*none, at.alias("clickTime")))
+
+
 def attribute_clicks(
     impressions: DataFrame,
     clicks: DataFrame,
@@ -128,6 +137,7 @@ def attribute_clicks(
     delay: Duration | None = "10 seconds",
     keep_unclicked: bool = False,
     drop_invalid: bool = True,
+    silence: Duration | None = None,
 ) -> DataFrame:
     """Impression-click pairs, as ``impressionId, impressionAdId,
     impressionTime, clickId, clickAdId, clickTime``.
@@ -136,11 +146,20 @@ def attribute_clicks(
     allowance on both event times; it bounds the join state and, with
     ``keep_unclicked``, decides when an impression without a click is final and
     emitted with NULL click columns. Batch input ignores the allowance.
+
+    The slower feed holds back both. With ``silence``, clicks hold back impressions by no
+    more than that, so results and state go on while the click feed is down. Clicks
+    that come more than ``silence`` behind the latest impression are then late.
     """
     imp = impressions.select(*IMPRESSION_COLUMNS)
     clk = valid_clicks(clicks) if drop_invalid else clicks
     clk = clk.select(*CLICK_COLUMNS)
     if delay is not None:
+        if silence is not None:
+            if duration_us(silence) < duration_us(delay):
+                raise ValueError("silence must not be shorter than delay")
+            behind = timedelta(microseconds=duration_us(silence) - duration_us(delay))
+            clk = with_heartbeats(clk, impressions, behind)
         imp = imp.withWatermark("impressionTime", duration_text(delay))
         clk = clk.withWatermark("clickTime", duration_text(delay))
     how = "left_outer" if keep_unclicked else "inner"
@@ -162,20 +181,22 @@ def start_attribution(
     delay: Duration = "10 seconds",
     trigger: dict | None = None,
     drop_invalid: bool = True,
+    silence: Duration | None = None,
 ) -> StreamingQuery:
     """Start the attribution stream into a sink and return the running query.
 
     ``sink`` is ``"parquet"`` (needs ``path``), ``"table"`` (needs ``table``)
     or ``"jdbc"`` (needs ``target``); ``join`` is ``"inner"`` or
     ``"left_outer"``. Unknown names are rejected before anything starts. Give
-    each job its own checkpoint: inner and outer runs never share one.
+    each job its own checkpoint: inner and outer runs never share one. ``silence``
+    is how long impressions wait for a click feed that is down.
     """
     if sink not in SINKS:
         raise ValueError(f"unknown sink {sink!r}; use one of {', '.join(SINKS)}")
     if join not in ("inner", "left_outer"):
         raise ValueError(f"unknown join {join!r}; use 'inner' or 'left_outer'")
     pairs = attribute_clicks(
-        impressions, clicks, within, delay, join == "left_outer", drop_invalid
+        impressions, clicks, within, delay, join == "left_outer", drop_invalid, silence
     )
     if sink == "parquet":
         if not path:

@@ -108,6 +108,33 @@ def visitor_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits(clean_hits(spark, tables_dir))
 
 
+def retention(hits: DataFrame) -> DataFrame:
+    """How many visitors first seen in one week have hits in each later week, from clean
+    hits: ``cohortWeek`` (the Monday, UTC), ``weeksLater``, ``visitors``, ``cohortSize`` and
+    ``share``. Hits without visitor or time are left out, and weeks without a hit have
+    no row.
+
+    Visitors are shuffled once, each with the set of their weeks.
+    """
+    week = F.floor((F.floor(F.unix_micros("hitTime") / 86_400_000_000) + 3) / 7)  # day 0 was a Thursday
+    seen = (
+        hits.where("visitor IS NOT NULL AND hitTime IS NOT NULL")
+        .groupBy("visitor").agg(F.collect_set(week).alias("weeks"))
+        .select(F.array_min("weeks").alias("first"), F.explode("weeks").alias("week")))
+    counted = seen.groupBy("first", "week").agg(F.count(F.lit(1)).alias("visitors"))
+    size = F.max(F.when(F.col("week") == F.col("first"), F.col("visitors"))).over(Window.partitionBy("first"))
+    monday = F.date_add(F.lit("1970-01-01").cast("date"), (F.col("first") * 7 - 3).cast("int"))
+    return counted.withColumn("cohortSize", size).select(
+        monday.cast("string").alias("cohortWeek"), (F.col("week") - F.col("first")).cast("int").alias("weeksLater"),
+        "visitors", "cohortSize", (F.col("visitors") / F.col("cohortSize")).alias("share"))
+
+
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each week, how many of the visitors first seen in it came back in each later
+    week."""
+    return retention(clean_hits(spark, tables_dir))
+
+
 _DOCUMENT = "(CASE WHEN value IS NOT NULL AND json_valid(decode(value)) THEN decode(value)::JSON END)"
 
 CLEAN_HITS_SQL = rf"""
@@ -146,3 +173,14 @@ SELECT visitor, min(hitTime) AS visitStart, max(hitTime) AS visitEnd, count(*) A
        last(page ORDER BY hitTime, "partition", "offset") AS exitPage
 FROM numbered GROUP BY visitor, visit
 """
+
+VISITOR_RETENTION_SQL = f"""
+WITH h AS (
+  SELECT DISTINCT visitor, date_trunc('week', hitTime)::DATE AS week
+  FROM ({CLEAN_HITS_SQL}) WHERE visitor IS NOT NULL AND hitTime IS NOT NULL
+), c AS (SELECT visitor, week, min(week) OVER (PARTITION BY visitor) AS first FROM h),
+n AS (SELECT first, week, count(*) AS visitors FROM c GROUP BY ALL)
+SELECT strftime(n.first, '%Y-%m-%d') AS cohortWeek, ((n.week - n.first) // 7)::INT AS weeksLater, n.visitors,
+       s.visitors AS cohortSize, n.visitors / s.visitors AS share
+FROM n JOIN n s ON s.first = n.first AND s.week = n.first
+"""
