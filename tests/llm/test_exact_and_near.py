@@ -169,6 +169,44 @@ def test_every_two_repeated_lines_stay_once(spark):
     assert {r.doc_id: r.text for r in found} == {1: "a\nb", 2: "b\nc", 3: "", 4: "d\nd\n", 5: "e\nf\ng\n"}
 
 
+def test_chunks_do_not_depend_on_what_stands_before():
+    lines = [f"line {i}".encode() for i in range(60)]
+    own = {tuple(lines[a:b]) for a, b in line_dedup.chunks(lines)}
+    moved = [b"x", b"y", b"z", *lines, b"end"]
+    again = {tuple(moved[a:b]) for a, b in line_dedup.chunks(moved)}
+    assert len(own) > 5 and len(own - again) <= 2
+    assert line_dedup.chunks([]) == line_dedup.chunks([b"one"]) == []
+
+
+def test_repeated_lines_agree_with_brute_force(spark):
+    """Made-up texts from few different lines, so that passages of all lengths repeat,
+    overlap and stand twice in one text."""
+    rng = random.Random(4)
+    passages = [[f"p{i} {j}" for j in range(rng.randrange(2, 30))] for i in range(12)]
+    texts = {}
+    for doc_id in range(60):
+        lines = []
+        for _ in range(rng.randrange(5)):
+            passage = rng.choice(passages)
+            start = rng.choice([0, 0, rng.randrange(len(passage))])
+            lines += passage[start:] + [rng.choice(["a", "b", f"own {rng.random()}"])]
+        texts[doc_id] = lines
+    first, expected = {}, {}
+    for doc_id, lines in texts.items():
+        for i, pair in enumerate(zip(lines, lines[1:])):
+            first.setdefault(pair, (doc_id, i))
+    places = Counter(pair for lines in texts.values() for pair in zip(lines, lines[1:]))
+    for doc_id, lines in texts.items():
+        gone, stays = set(), set()
+        for i, pair in enumerate(zip(lines, lines[1:])):
+            if places[pair] > 1:
+                (stays if first[pair] == (doc_id, i) else gone).update((i, i + 1))
+        expected[doc_id] = [line for i, line in enumerate(lines) if i not in gone - stays]
+    frame = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in texts.items()], "doc_id long, text string")
+    found = {r.doc_id: r.text.splitlines() for r in line_dedup.drop_repeated_lines(frame).collect()}
+    assert found == expected and sum(map(len, expected.values())) < sum(map(len, texts.values())) / 2
+
+
 def test_line_dedup_of_odd_texts(odd, no_documents):
     found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(odd).collect()}
     assert found == {r.doc_id: r.text or "" for r in odd.collect()}

@@ -1,20 +1,27 @@
 """Passages of several lines that repeat across the corpus.
 
-Every two neighbouring lines of a text are looked up in all others. Where runs of
-such pairs repeat, they add up to the whole passage, from its first line to its last,
-however long it is and whatever stands around it. Pairs are found by hash and then
-compared byte by byte.
+Texts are cut into chunks of lines where a rolling hash over the lines' hashes says so.
+The cuts depend on the lines near them alone, so a passage is cut alike wherever it
+stands. Chunks that repeat are found by hash and then compared byte by byte, and all but
+one copy of each go.
+
+A passage seldom begins and ends at a cut. So every two neighbouring lines outside those
+copies are looked up in the same way. Where runs of such pairs repeat, they add up to the
+whole passage, from its first line to its last, however short it is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from hashlib import blake2b
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import map_batches, text_column
+from tidemark.llm.batches import map_batches, stored, text_column
 
 
 def _hash(data: bytes) -> int:
@@ -34,8 +41,75 @@ def text_lines(text: bytes) -> tuple[list[bytes], list[int]]:
     return lines, [*starts, at]
 
 
-def _pair(lines: list[bytes], i: int) -> bytes:
-    return lines[i] + b"\n" + lines[i + 1]
+#: Lines that a rolling hash spans, and how many of them there are to a cut on average.
+WINDOW, SPREAD = 2, 4
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+
+Span = tuple[int, int]
+
+
+def chunks(lines: list[bytes]) -> list[Span]:
+    """Chunks of two lines or more, as their first line and the one after their last."""
+    own = np.array([crc32(line) + 1 for line in lines], np.uint64)
+    rolling = np.zeros(len(own), np.uint64)
+    for back in range(min(WINDOW, len(own))):
+        rolling[back:] = rolling[back:] * _BASE + own[: len(own) - back]
+    cuts = np.flatnonzero((rolling * _BASE >> np.uint64(32)) % np.uint64(SPREAD) == 0) + 1
+    edges = sorted({0, *cuts.tolist(), len(lines)})
+    return [(a, b) for a, b in zip(edges, edges[1:]) if b - a > 1]
+
+
+def pairs_outside(lines: list[bytes], copies: list[Span]) -> list[Span]:
+    """Every two neighbouring lines that don't both lie in one of the copies."""
+    inside = {i for a, b in copies for i in range(a, b - 1)}
+    return [(i, i + 2) for i in range(len(lines) - 1) if i not in inside]
+
+
+def _repeated(rows: DataFrame, key: str, cut: Callable[[list[bytes], list[Span]], list[Span]]) -> DataFrame:
+    """Stretches of lines that stand in several places: ``key`` of the row, ``at`` and
+    ``until`` (lines), and whether this place ``stays``, which the first one does. ``cut``
+    gives a text's stretches from its lines and those of the row's ``copies`` that go.
+
+    Only hashes are dealt out at first, and texts are read again where a hash repeats.
+    """
+    def post():
+        def run(batch: pa.RecordBatch) -> dict:
+            of, at, until, digests = [], [], [], []
+            for i, (text, copies) in enumerate(zip(batch["text"].to_pylist(), batch["copies"].to_pylist())):
+                lines, _ = text_lines(text)
+                for a, b in cut(lines, [(c["at"], c["until"]) for c in copies or () if not c["stays"]]):
+                    of.append(i)
+                    at.append(a)
+                    until.append(b)
+                    digests.append(_hash(b"\n".join(lines[a:b])))
+            return {"key": batch["key"].take(pa.array(of, pa.int64())), "at": at, "until": until, "digest": digests}
+        return run
+
+    posted = map_batches(rows, post, f"key {key}, at int, until int, digest long")
+    often = posted.groupBy("digest").count().where("count > 1").select("digest")
+    places = posted.join(often, "digest").groupBy("key").agg(F.collect_set(F.struct("at", "until")).alias("places"))
+
+    def read():
+        def run(batch: pa.RecordBatch) -> dict:
+            of, at, until, found = [], [], [], []
+            for i, (text, places) in enumerate(zip(batch["text"].to_pylist(), batch["places"].to_pylist())):
+                lines, _ = text_lines(text)
+                for place in places:
+                    of.append(i)
+                    at.append(place["at"])
+                    until.append(place["until"])
+                    found.append(b"\n".join(lines[place["at"] : place["until"]]))
+            return {"key": batch["key"].take(pa.array(of, pa.int64())), "at": at, "until": until,
+                    "digest": [_hash(p) for p in found], "content": found}
+        return run
+
+    met = map_batches(rows.select("key", "text").join(places, "key"), read,
+                      f"key {key}, at int, until int, digest long, content binary")
+    check, place = F.xxhash64("content").alias("check"), F.struct("key", "at")
+    repeated = (met.groupBy("digest", "content").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                .where("n > 1").select("digest", check, "first"))
+    return met.select("key", "at", "until", "digest", check).join(repeated, ["digest", "check"]).select(
+        "key", "at", "until", (place == F.col("first")).alias("stays"))
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -57,51 +131,25 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
         text.alias("text"))
     key = f"struct<no_id:boolean,doc_id:{kind},text_key:bigint>"
 
-    def post():
-        def run(batch: pa.RecordBatch) -> dict:
-            of, at, digests = [], [], []
-            for i, text in enumerate(batch["text"].to_pylist()):
-                lines, _ = text_lines(text)
-                for j in range(len(lines) - 1):
-                    of.append(i)
-                    at.append(j)
-                    digests.append(_hash(_pair(lines, j)))
-            return {"key": batch["key"].take(pa.array(of, pa.int64())), "at": at, "digest": digests}
-        return run
+    def by_row(stretches: DataFrame, name: str) -> DataFrame:
+        return stretches.groupBy("key").agg(F.collect_set(F.struct("at", "until", "stays")).alias(name))
 
-    pairs = map_batches(rows, post, f"key {key}, at int, digest long")
-    often = pairs.groupBy("digest").count().where("count > 1").select("digest")
-    places = pairs.join(often, "digest").groupBy("key").agg(F.collect_set("at").alias("places"))
-
-    def read():
-        def run(batch: pa.RecordBatch) -> dict:
-            of, at, found = [], [], []
-            for i, (text, places) in enumerate(zip(batch["text"].to_pylist(), batch["places"].to_pylist())):
-                lines, _ = text_lines(text)
-                for j in places:
-                    of.append(i)
-                    at.append(j)
-                    found.append(_pair(lines, j))
-            return {"key": batch["key"].take(pa.array(of, pa.int64())), "at": at,
-                    "digest": [_hash(p) for p in found], "pair": found}
-        return run
-
-    met = map_batches(rows.join(places, "key"), read, f"key {key}, at int, digest long, pair binary")
-    check, place = F.xxhash64("pair").alias("check"), F.struct("key", "at")
-    repeated = (met.groupBy("digest", "pair").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-                .where("n > 1").select("digest", check, "first"))
-    marked = (
-        met.select("key", "at", "digest", check).join(repeated, ["digest", "check"])
-        .groupBy("key").agg(F.collect_set(F.struct("at", (place == F.col("first")).alias("stays"))).alias("pairs"))
-    )
+    none = F.lit(None).cast("array<struct<at:int,until:int,stays:boolean>>")
+    whole = _repeated(rows.withColumn("copies", none), key, lambda lines, _: chunks(lines))
+    cut = stored(rows.join(by_row(whole, "copies"), "key", "left"), "repeated_chunks")
+    marked = by_row(_repeated(cut, key, pairs_outside), "pairs")
 
     def remove():
         def run(batch: pa.RecordBatch) -> dict:
             out: dict[str, list] = {"text": [], "n_lines": [], "removed": []}
-            for text, pairs in zip(batch["text"].to_pylist(), batch["pairs"].to_pylist()):
+            for text, copies, pairs in zip(*(batch[c].to_pylist() for c in ("text", "copies", "pairs"))):
                 lines, starts = text_lines(text)
-                gone = {i for p in pairs or () if not p["stays"] for i in (p["at"], p["at"] + 1)}
-                gone -= {i for p in pairs or () if p["stays"] for i in (p["at"], p["at"] + 1)}
+                copies, judged = copies or (), {p["at"]: p["stays"] for p in pairs or ()}
+                # Pairs of a chunk that stays stay with it, unless they have a place before it.
+                judged = {i: True for c in copies if c["stays"] for i in range(c["at"], c["until"] - 1)} | judged
+                gone = {i for c in copies if not c["stays"] for i in range(c["at"], c["until"])}
+                gone |= {i for at, stays in judged.items() if not stays for i in (at, at + 1)}
+                gone -= {i for at, stays in judged.items() if stays for i in (at, at + 1)}
                 cuts: list[dict[str, int]] = []
                 for i in sorted(gone):
                     if cuts and cuts[-1]["end"] == starts[i]:
@@ -115,5 +163,5 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
             return {"doc_id": batch["doc_id"], **out}
         return run
 
-    return map_batches(rows.join(marked, "key", "left").select("key.doc_id", "text", "pairs"), remove,
+    return map_batches(cut.join(marked, "key", "left").select("key.doc_id", "text", "copies", "pairs"), remove,
                        f"doc_id {kind}, text string, n_lines int, removed array<struct<start:int,end:int>>")
