@@ -7,12 +7,12 @@ one copy of each go.
 
 A passage seldom begins and ends at a cut. So every two neighbouring lines outside those
 copies are looked up in the same way. Where runs of such pairs repeat, they add up to the
-whole passage, from its first line to its last, however short it is.
+whole passage, from its first line to its last, however short it is. A chunk has three
+lines or more, which tells it from a pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from hashlib import blake2b
 from zlib import crc32
 
@@ -49,35 +49,47 @@ Span = tuple[int, int]
 
 
 def chunks(lines: list[bytes]) -> list[Span]:
-    """Chunks of two lines or more, as their first line and the one after their last."""
+    """Chunks of three lines or more, as their first line and the one after their last."""
     own = np.array([crc32(line) + 1 for line in lines], np.uint64)
     rolling = np.zeros(len(own), np.uint64)
     for back in range(min(WINDOW, len(own))):
         rolling[back:] = rolling[back:] * _BASE + own[: len(own) - back]
     cuts = np.flatnonzero((rolling * _BASE >> np.uint64(32)) % np.uint64(SPREAD) == 0) + 1
     edges = sorted({0, *cuts.tolist(), len(lines)})
-    return [(a, b) for a, b in zip(edges, edges[1:]) if b - a > 1]
+    return [(a, b) for a, b in zip(edges, edges[1:]) if b - a > 2]
 
 
-def pairs_outside(lines: list[bytes], copies: list[Span]) -> list[Span]:
-    """Every two neighbouring lines that don't both lie in one of the copies."""
-    inside = {i for a, b in copies for i in range(a, b - 1)}
-    return [(i, i + 2) for i in range(len(lines) - 1) if i not in inside]
+def _stretches(text: bytes) -> tuple[list[bytes], list[Span]]:
+    """A text's lines, and its chunks and pairs of neighbouring lines."""
+    lines, _ = text_lines(text)
+    return lines, chunks(lines) + [(i, i + 2) for i in range(len(lines) - 1)]
 
 
-def _repeated(rows: DataFrame, key: str, cut: Callable[[list[bytes], list[Span]], list[Span]]) -> DataFrame:
-    """Stretches of lines that stand in several places: ``key`` of the row, ``at`` and
-    ``until`` (lines), and whether this place ``stays``, which the first one does. ``cut``
-    gives a text's stretches from its lines and those of the row's ``copies`` that go.
+def drop_repeated_lines(documents: DataFrame) -> DataFrame:
+    """One row per row of ``documents``: ``doc_id``, ``text`` without repeated passages,
+    ``n_lines`` (lines that aren't blank), and ``removed``, the spans that were cut out
+    (in bytes of UTF-8, end exclusive).
 
-    Only hashes are dealt out at first, and texts are read again where a hash repeats.
+    A passage has two lines or more. Of every two neighbouring lines that repeat,
+    one occurrence stays whole: the first in the document with the smallest ``doc_id``,
+    where NULL counts as larger than all others. Lines that belong to no such
+    occurrence go. Rows that repeat both id and text are treated alike. NULL texts
+    are returned as empty ones.
     """
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    text = text_column()
+    # The order of keys decides which document keeps a passage.
+    rows = documents.select(
+        F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(text).alias("text_key")).alias("key"),
+        text.alias("text"))
+    key = f"struct<no_id:boolean,doc_id:{kind},text_key:bigint>"
+
     def post():
         def run(batch: pa.RecordBatch) -> dict:
             of, at, until, digests = [], [], [], []
-            for i, (text, copies) in enumerate(zip(batch["text"].to_pylist(), batch["copies"].to_pylist())):
-                lines, _ = text_lines(text)
-                for a, b in cut(lines, [(c["at"], c["until"]) for c in copies or () if not c["stays"]]):
+            for i, text in enumerate(batch["text"].to_pylist()):
+                lines, stretches = _stretches(text)
+                for a, b in stretches:
                     of.append(i)
                     at.append(a)
                     until.append(b)
@@ -85,68 +97,50 @@ def _repeated(rows: DataFrame, key: str, cut: Callable[[list[bytes], list[Span]]
             return {"key": batch["key"].take(pa.array(of, pa.int64())), "at": at, "until": until, "digest": digests}
         return run
 
+    place = F.struct("key", "at")
     posted = map_batches(rows, post, f"key {key}, at int, until int, digest long")
     often = posted.groupBy("digest").count().where("count > 1").select("digest")
-    places = posted.join(often, "digest").groupBy("key").agg(F.collect_set(F.struct("at", "until")).alias("places"))
+    again = stored(posted.join(often, "digest"), "repeated_lines")
+    first = again.where("until - at > 2").groupBy("digest").agg(F.min(place).alias("first"))
+    copy = F.coalesce(place != F.col("first"), F.lit(False))
+    places = again.join(first, "digest", "left").groupBy("key").agg(
+        F.collect_set(F.struct("at", "until", copy.alias("copy"))).alias("places"))
 
     def read():
         def run(batch: pa.RecordBatch) -> dict:
             of, at, until, found = [], [], [], []
             for i, (text, places) in enumerate(zip(batch["text"].to_pylist(), batch["places"].to_pylist())):
                 lines, _ = text_lines(text)
-                for place in places:
-                    of.append(i)
-                    at.append(place["at"])
-                    until.append(place["until"])
-                    found.append(b"\n".join(lines[place["at"] : place["until"]]))
+                # Pairs inside a chunk's copy go with it.
+                inside = {j for p in places if p["copy"] for j in range(p["at"], p["until"] - 1)}
+                for p in places:
+                    if p["until"] - p["at"] > 2 or p["at"] not in inside:
+                        of.append(i)
+                        at.append(p["at"])
+                        until.append(p["until"])
+                        found.append(b"\n".join(lines[p["at"] : p["until"]]))
             return {"key": batch["key"].take(pa.array(of, pa.int64())), "at": at, "until": until,
-                    "digest": [_hash(p) for p in found], "content": found}
+                    "digest": [_hash(f) for f in found], "content": found}
         return run
 
-    met = map_batches(rows.select("key", "text").join(places, "key"), read,
-                      f"key {key}, at int, until int, digest long, content binary")
-    check, place = F.xxhash64("content").alias("check"), F.struct("key", "at")
+    met = map_batches(rows.join(places, "key"), read, f"key {key}, at int, until int, digest long, content binary")
+    check = F.xxhash64("content").alias("check")
     repeated = (met.groupBy("digest", "content").agg(F.min(place).alias("first"), F.count("*").alias("n"))
                 .where("n > 1").select("digest", check, "first"))
-    return met.select("key", "at", "until", "digest", check).join(repeated, ["digest", "check"]).select(
-        "key", "at", "until", (place == F.col("first")).alias("stays"))
-
-
-def drop_repeated_lines(documents: DataFrame) -> DataFrame:
-    """One row per row of ``documents``: ``doc_id``, ``text`` without repeated passages,
-    ``n_lines`` (lines that aren't blank), and ``removed``, the spans that were cut out
-    (in bytes of UTF-8, end exclusive).
-
-    A passage has two lines or more. Of every two neighbouring lines that repeat,
-    one occurrence stays whole: the first in the document with the smallest ``doc_id``,
-    where NULL counts as larger than all others. Lines that belong to no such
-    occurrence go. Rows that repeat both id and text are treated alike. NULL texts
-    are returned as empty ones.
-    """
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    text = text_column()
-    # The order of keys decides which document keeps a passage.
-    rows = documents.select(
-        F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(text).alias("text_key")).alias("key"),
-        text.alias("text"))
-    key = f"struct<no_id:boolean,doc_id:{kind},text_key:bigint>"
-
-    def by_row(stretches: DataFrame, name: str) -> DataFrame:
-        return stretches.groupBy("key").agg(F.collect_set(F.struct("at", "until", "stays")).alias(name))
-
-    none = F.lit(None).cast("array<struct<at:int,until:int,stays:boolean>>")
-    whole = _repeated(rows.withColumn("copies", none), key, lambda lines, _: chunks(lines))
-    cut = stored(rows.join(by_row(whole, "copies"), "key", "left"), "repeated_chunks")
-    marked = by_row(_repeated(cut, key, pairs_outside), "pairs")
+    marked = (
+        met.select("key", "at", "until", "digest", check).join(repeated, ["digest", "check"]).groupBy("key")
+        .agg(F.collect_set(F.struct("at", "until", (place == F.col("first")).alias("stays"))).alias("places"))
+    )
 
     def remove():
         def run(batch: pa.RecordBatch) -> dict:
             out: dict[str, list] = {"text": [], "n_lines": [], "removed": []}
-            for text, copies, pairs in zip(*(batch[c].to_pylist() for c in ("text", "copies", "pairs"))):
+            for text, places in zip(batch["text"].to_pylist(), batch["places"].to_pylist()):
                 lines, starts = text_lines(text)
-                copies, judged = copies or (), {p["at"]: p["stays"] for p in pairs or ()}
+                copies = [p for p in places or () if p["until"] - p["at"] > 2]
                 # Pairs of a chunk that stays stay with it, unless they have a place before it.
-                judged = {i: True for c in copies if c["stays"] for i in range(c["at"], c["until"] - 1)} | judged
+                judged = {i: True for c in copies if c["stays"] for i in range(c["at"], c["until"] - 1)}
+                judged |= {p["at"]: p["stays"] for p in places or () if p["until"] - p["at"] == 2}
                 gone = {i for c in copies if not c["stays"] for i in range(c["at"], c["until"])}
                 gone |= {i for at, stays in judged.items() if not stays for i in (at, at + 1)}
                 gone -= {i for at, stays in judged.items() if stays for i in (at, at + 1)}
@@ -163,5 +157,5 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
             return {"doc_id": batch["doc_id"], **out}
         return run
 
-    return map_batches(cut.join(marked, "key", "left").select("key.doc_id", "text", "copies", "pairs"), remove,
+    return map_batches(rows.join(marked, "key", "left").select("key.doc_id", "text", "places"), remove,
                        f"doc_id {kind}, text string, n_lines int, removed array<struct<start:int,end:int>>")
