@@ -5,6 +5,7 @@ import re
 import string
 from array import array
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -251,3 +252,32 @@ def test_clean_documents_stay_when_few_labelled_rows_are_fitted_on(spark, tables
     found = {r.label: r.right for r in toxicity.score_toxicity(frame, model).join(frame, "doc_id")
              .groupBy("label").agg(F.avg((F.col("predicted") == F.col("label")).cast("int")).alias("right")).collect()}
     assert found[0] > 0.95 and found[1] > 0.95
+
+
+@pytest.mark.parametrize("length", [2, 7, 60])
+def test_mentions_agree_however_far_apart(length):
+    """Similar tokens in a row, of which only the first shows what it is."""
+    size = len(personal_data.KINDS) + 1
+    alike = 4.0 * np.eye(size)
+    unary = np.zeros((1, size))
+    unary[0, 2] = 6.0
+    features = np.zeros((length, 1))
+    features[0] = 1.0
+    links = np.array([(i, i + 1) for i in range(length - 1)])
+    graph = personal_data.Graph(np.zeros(length, int), [(i, i + 1) for i in range(length)], features,
+                                np.zeros((0, 2), int), links)
+    found = personal_data.FieldModel(unary, np.zeros((size, size)), alike).marginals(graph)
+    # On a chain, exact probabilities are products of the potentials' matrix.
+    expected = np.exp(unary[0])
+    for i in range(length):
+        assert np.allclose(found[i], expected / expected.sum(), atol=0.01)
+        expected = expected @ np.exp(alike)
+        expected /= expected.sum()
+
+
+def test_messages_of_one_text_do_not_depend_on_others():
+    texts = ["call +49 30 1234567, again 1234567, or 030 1234567", "no data", "1234567 " * 50]
+    model = personal_data.fit_field(texts, steps=50)
+    together = model.marginals(personal_data.token_graph(texts))
+    alone = np.concatenate([model.marginals(personal_data.token_graph([t])) for t in texts])
+    assert np.allclose(together, alone)

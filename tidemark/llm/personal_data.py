@@ -144,9 +144,13 @@ class FieldModel:
     chain: np.ndarray
     skip: np.ndarray
 
-    def marginals(self, graph: Graph, rounds: int = 12) -> np.ndarray:
-        """Each token's label probabilities after ``rounds`` of messages along
-        all links at once."""
+    def marginals(self, graph: Graph, settled: float = 1e-4, most: int = 2000) -> np.ndarray:
+        """Each token's label probabilities, from messages along all links at once.
+
+        A text's messages go on until none changes by ``settled``, so the first mention of
+        a number bears on the last one however many stand between. ``most`` ends
+        messages that would swing for ever.
+        """
         local = graph.features @ self.unary
         links = np.concatenate([graph.chain, graph.skip])
         power = np.exp(np.concatenate([np.broadcast_to(p, (len(e), *p.shape))
@@ -154,15 +158,19 @@ class FieldModel:
         source, target = np.concatenate([links, links[:, ::-1]]).T if len(links) else np.zeros((2, 0), int)
         power = np.concatenate([power, power.transpose(0, 2, 1)])
         back = np.roll(np.arange(len(source)), len(links))
-        messages = np.zeros((len(source), local.shape[1]))
-        belief = local
-        for _ in range(rounds if len(links) else 0):
-            sent = belief[source] - messages[back]
+        messages, belief = np.zeros((len(source), local.shape[1])), local.copy()
+        text, live = graph.where[source], np.arange(len(source))
+        for _ in range(most):
+            if not len(live):
+                break
+            sent = belief[source[live]] - messages[back[live]]
             sent = np.exp(sent - sent.max(axis=1, keepdims=True))
-            new = np.log(np.einsum("ei,eij->ej", sent, power) + 1e-300)
-            messages = 0.5 * messages + 0.5 * (new - new.max(axis=1, keepdims=True))
-            belief = local.copy()
-            np.add.at(belief, target, messages)
+            new = np.log(np.einsum("ei,eij->ej", sent, power[live]) + 1e-300)
+            moved = 0.5 * (new - new.max(axis=1, keepdims=True) - messages[live])
+            messages[live] += moved
+            np.add.at(belief, target[live], moved)
+            moving = np.unique(text[live[np.abs(moved).max(axis=1) > settled]])
+            live = live[np.isin(text[live], moving)]
         out = np.exp(belief - belief.max(axis=1, keepdims=True))
         return out / out.sum(axis=1, keepdims=True)
 
