@@ -43,6 +43,11 @@ def test_one_row_of_each_exact_group_stays_with_all_columns(odd):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 5, 6, 7, 8, 9]
 
 
+def test_texts_move_once_to_find_the_rows_that_stay(odd):
+    plan = exact_dedup.drop_exact_duplicates(odd)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Window [") == 1 and "Join" not in plan and "WindowGroupLimit" in plan
+
+
 def shingles(text):
     words = [w for w in re.split("[\x20\x09-\x0D]+", folded(text)) if w]
     if len(words) < 5:
