@@ -254,6 +254,17 @@ def test_clean_documents_stay_when_few_labelled_rows_are_fitted_on(spark, tables
     assert found[0] > 0.95 and found[1] > 0.95
 
 
+def test_only_found_spellings_meet_the_labels(spark):
+    """Made-up documents: the first two are copies, and the last has no label."""
+    texts = [(1, b"a bad day"), (2, b"a bad day"), (3, b"so bad bad"), (4, b"good"), (5, b"very bad")]
+    documents = spark.createDataFrame([(i, bytearray(t)) for i, t in texts], "doc_id long, text binary")
+    known = spark.createDataFrame([(1, True), (2, True), (3, False), (4, False)], "doc_id long, label boolean")
+    places = toxicity.spelling_places(documents, known, {"bad"})
+    assert sorted(map(tuple, places.collect())) == [("bad", False, "bad"), ("bad", False, "so"), ("bad", True, "a")]
+    plan = places._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("MapInArrow")
+
+
 @pytest.mark.parametrize("length", [2, 7, 60])
 def test_mentions_agree_however_far_apart(length):
     """Similar tokens in a row, of which only the first shows what it is."""
