@@ -118,3 +118,16 @@ def test_an_unfinished_version_is_not_read(spark, tables_dir, scratch):
     before = rows(read_snapshot(spark, f"{scratch}/v"))
     os.makedirs(f"{scratch.removeprefix('file:')}/v/000000000099-unfinished")
     assert rows(read_snapshot(spark, f"{scratch}/v")) == before
+
+
+def test_a_folder_with_few_hits_gets_one_file(spark, scratch):
+    # Made-up hits of one zip on one day.
+    spark.range(40).select(
+        F.lit(None).cast("binary").alias("key"),
+        F.lit('{"zip":"02134","hittime":"2024-04-01 00:00:00"}').cast("binary").alias("value"),
+        F.lit(hits.TOPIC).alias("topic"), (F.col("id") % 4).cast("int").alias("partition"), F.col("id").alias("offset"),
+        F.lit("2024-04-01").cast("timestamp").alias("timestamp"), F.lit(0).alias("timestampType"),
+    ).write.parquet(f"{scratch}/topic")
+    drain(hits.start_landing(read_events(spark, f"{scratch}/topic", KAFKA_RECORDS), f"{scratch}/hits", f"{scratch}/ckpt"))
+    landed = hits.read_landing(spark, f"{scratch}/hits")
+    assert landed.count() == 40 and len(landed.inputFiles()) == 1
