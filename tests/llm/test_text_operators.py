@@ -1,3 +1,4 @@
+import gc
 import hashlib
 import os
 import random
@@ -6,6 +7,7 @@ import string
 from array import array
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -55,6 +57,17 @@ def test_tokens_decode_to_the_text(odd, documents, no_documents, ranks):
     assert byte_bpe.encode_texts(no_documents, ranks, queries.SPLIT).count() == 0
 
 
+def test_encoder_leaves_workers_with_its_job(spark, ranks, odd):
+    byte_bpe.encode_texts(odd, ranks, queries.SPLIT).collect()
+
+    def encoders(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [sum(isinstance(x, byte_bpe.ByteBpe) for x in gc.get_objects())]})
+
+    found = spark.range(0, 8, 1, 8).mapInArrow(encoders, "n long").collect()
+    assert [r.n for r in found] == [0] * 8
+
+
 def hits_by_all_windows(text, items, window=10):
     split = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     lower = {ord(c): c.lower() for c in string.ascii_uppercase}
