@@ -3,10 +3,10 @@
 from collections import Counter
 
 from tests.oracle import duck, spark_rows
-from tidemark.plans import attribution, clicks
-from tidemark.schemas import ATTRIBUTION
+from tidemark.plans import attribution, clicks, words
+from tidemark.schemas import ATTRIBUTION, TEXT_LINES
 from tidemark.sources import arrival
-from tidemark.sources.files import read_output
+from tidemark.sources.files import read_output, stored_stream
 
 
 def test_state_stays_flat_over_a_table_of_many_unordered_files(spark, tables_dir, scratch):
@@ -42,3 +42,11 @@ def test_ranges_hold_every_row_once(spark, tables_dir, monkeypatch):
         clicks.clicks(spark, tables_dir), "clickTime", ["clickAdId"], "10 seconds").collect()}
     assert counted and counted.keys() <= full.keys() and all(n <= full[k] for k, n in counted.items())
     assert sum(counted.values()) > 0.9 * sum(full.values())
+
+
+def test_sorted_word_counts_update_their_state_once(spark, tables_dir, scratch):
+    lines = stored_stream(spark, tables_dir, "text_lines", TEXT_LINES)
+    query = words.start_word_count_complete(lines, f"{scratch}/snapshots", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    groups = len(duck(tables_dir, words.WINDOWED_WORD_COUNT_SQL))
+    assert sum(p.stateOperators[0].numRowsUpdated for p in query.recentProgress) == groups > 0
