@@ -44,6 +44,20 @@ def test_ranges_hold_every_row_once(spark, tables_dir, monkeypatch):
     assert sum(counted.values()) > 0.9 * sum(full.values())
 
 
+def test_word_counts_do_not_depend_on_the_ranges(spark, tables_dir, monkeypatch):
+    taken, start = [], words.start_word_count_append
+
+    def counted(*args):
+        taken.append(start(*args))
+        return taken[-1]
+
+    monkeypatch.setattr(words, "start_word_count_append", counted)
+    got = words.word_count_append(spark, tables_dir, batch_rows=100)
+    assert Counter(spark_rows(got)) == Counter(duck(tables_dir, words.WORD_COUNT_APPEND_SQL))
+    lines = [sum(p.numInputRows for p in query.recentProgress) for query in taken]
+    assert len(lines) > 2 and max(lines) < sum(lines) / 2
+
+
 def test_sorted_word_counts_update_their_state_once(spark, tables_dir, scratch):
     lines = stored_stream(spark, tables_dir, "text_lines", TEXT_LINES)
     query = words.start_word_count_complete(lines, f"{scratch}/snapshots", f"{scratch}/checkpoint")
