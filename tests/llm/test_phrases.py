@@ -65,3 +65,13 @@ def test_ratios_past_64_bits_are_exact(spark):
     row = spark.createDataFrame([(a, total - a)], "a long, b long").selectExpr(
         "a", "cast(a as decimal(20,0)) + b as t").select(phrases._exact_ratio(*map(phrases.F.col, "at"))).first()
     assert row[0] == 2_000_000 * a // total
+
+
+def test_all_that_a_sample_missed_is_counted_in_one_pass(spark, monkeypatch):
+    """Made-up lines; the sample is empty, so even the words of the phrase are missed."""
+    passes = []
+    count = phrases.count_phrases
+    monkeypatch.setattr(phrases, "count_phrases", lambda *args, **more: passes.append(1) or count(*args, **more))
+    frame = spark.createDataFrame([(i, "en", f"one two three four {i}") for i in range(40)], "doc_id long, lang string, text string")
+    found = phrases.frequent_phrases(frame, sample=1 << 40).where("words = 4").collect()
+    assert [(r.phrase, r.n) for r in found] == [("one two three four", 40)] and len(passes) == 1
