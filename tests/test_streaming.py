@@ -178,3 +178,14 @@ def test_landing_and_quarantine_run_side_by_side(spark, scratch):
     assert landed == sorted([("04410", "2024-04-03"), (None, None), (None, "2024-04-03")], key=repr)
     bad = sorted((r.offset, r.reason) for r in read_output(spark, f"{scratch}/bad").collect())
     assert bad == [(2, "bad_json"), (3, "no_zip")]
+
+
+def test_many_small_folders_are_written_by_several_tasks(spark, scratch):
+    # Made-up clicks, each with an ad of its own: few bytes, but a folder each.
+    _feed(spark, f"{scratch}/clicks", [(i, i, at(i), at(i)) for i in range(40)], CLICKS)
+    clicks = read_events(spark, f"{scratch}/clicks", CLICKS)
+    drain(to_parquet(clicks, f"{scratch}/out", f"{scratch}/ckpt", partition_by=["clickAdId"]))
+    landed = read_output(spark, f"{scratch}/out")
+    task = F.regexp_extract(F.input_file_name(), "part-([0-9]+)", 1)
+    assert landed.count() == 40
+    assert landed.select(task).distinct().count() > 1
