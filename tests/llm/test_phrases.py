@@ -75,3 +75,9 @@ def test_all_that_a_sample_missed_is_counted_in_one_pass(spark, monkeypatch):
     frame = spark.createDataFrame([(i, "en", f"one two three four {i}") for i in range(40)], "doc_id long, lang string, text string")
     found = phrases.frequent_phrases(frame, sample=1 << 40).where("words = 4").collect()
     assert [(r.phrase, r.n) for r in found] == [("one two three four", 40)] and len(passes) == 1
+
+
+def test_texts_come_in_small_batches(spark, documents):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
+    phrases.frequent_phrases(documents)
+    assert int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= 1000
