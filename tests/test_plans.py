@@ -155,3 +155,15 @@ def test_click_estimates_stay_within_bound(spark, tables_dir):
     for group, c in true.items():
         e = est.get(group, 0)
         assert e % 10 == 0 and abs(e - c) <= 10 * (5 * math.sqrt(0.09 * c) + 1)
+
+
+def test_word_count_tasks_grow_with_the_lines(spark, tables_dir, monkeypatch):
+    before = words.windowed_word_count(spark, tables_dir)
+    monkeypatch.setattr(words, "TASK_LINES", 50)
+    counts = words.windowed_word_count(spark, tables_dir)
+    lines = spark.read.parquet(f"{tables_dir}/text_lines.parquet").count()
+    assert counts.rdd.getNumPartitions() == lines // 50 > 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+    rows = counts.collect()
+    assert [r.window.start for r in rows] == sorted(r.window.start for r in rows)
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, before.collect()))
